@@ -74,7 +74,11 @@ class CommittedTable:
         paths = sorted(self.committed().values())
         if not paths:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        frames = [self.spark.read.schema(self.schema).parquet(p) for p in paths]
+        out = frames[0]
+        for f in frames[1:]:
+            out = out.unionByName(f)
+        return out
 
     def adopt(self, path: str, part: str = WHOLE) -> None:
         """Commit an existing Parquet folder or file as the content of ``part``, without copying.
