@@ -100,19 +100,23 @@ def kpi_mart_refresh(spark: SparkSession, base_dir: str, as_of: date = date(2025
 
 
 def mart_backfill_resume(spark: SparkSession, base_dir: str, as_of: date = date(2025, 6, 15),
-                         first_month: int = 202301, store_dir: str | None = None) -> DataFrame:
-    """Monthly KPIs month by month; a restart skips committed months and redoes a cut-off one.
-
-    Each month is one committed part: a month stopped mid-write was never committed,
-    so it is invisible and is written again on restart.
+                         first_month: int = 202301, store_dir: str | None = None,
+                         months_per_pass: int = 6) -> DataFrame:
+    """Monthly KPIs backfilled and committed month by month; a restart resumes.
+
+    Pending months are computed in passes of ``months_per_pass`` months (one scan of
+    the inputs per pass); each pass is written once and its months are committed
+    together. Committed months are skipped on restart; a pass stopped mid-write was
+    never committed, so its months are invisible and are computed again.
     """
     t = Inputs(spark, base_dir)
     table = CommittedTable(spark, store_dir or new_work_dir(spark, "kpi_backfill"), KPI_STORE,
-                           partition_by=("period_key",))
+                           partition_by=("period_key",), part_column="period_key")
     done = set(table.committed())
-    for month in month_spine(first_month, key_of_month(as_of)):
-        if str(month) not in done:
-            table.write(_monthly(t, [month], run_timestamp()), part=str(month))
+    pending = [m for m in month_spine(first_month, key_of_month(as_of)) if str(m) not in done]
+    for i in range(0, len(pending), months_per_pass):
+        chunk = pending[i:i + months_per_pass]
+        table.write_parts(_monthly(t, chunk, run_timestamp()), [str(m) for m in chunk])
     return table.read()
 
 

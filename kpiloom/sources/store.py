@@ -34,11 +34,15 @@ WHOLE = "all"
 
 class CommittedTable:
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType,
-                 partition_by: tuple[str, ...] = ()):
+                 partition_by: tuple[str, ...] = (), part_column: str | None = None):
+        """``part_column`` names the column whose value a part stands for, when parts
+        are values of a data column (such as months); readers then keep, from each
+        folder, only the rows of the parts it was committed for."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
         self.partition_by = tuple(partition_by)
+        self.part_column = part_column
 
     @property
     def log_dir(self) -> str:
@@ -46,13 +50,18 @@ class CommittedTable:
 
     def write(self, df: DataFrame, part: str = WHOLE) -> str:
         """Write ``df`` as the new content of ``part`` and commit it; returns its folder."""
-        path = f"{self.root}/data/{part}/{time.time_ns()}-{uuid.uuid4().hex[:8]}"
+        return self.write_parts(df, [part])
+
+    def write_parts(self, df: DataFrame, parts: list[str]) -> str:
+        """Write ``df`` once as the new content of several parts and commit them together."""
+        path = f"{self.root}/data/{parts[0]}/{time.time_ns()}-{uuid.uuid4().hex[:8]}"
         writer = df.select(*[f.name for f in self.schema.fields]).write.mode("errorifexists")
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
         writer.parquet(path)
-        record = self.spark.createDataFrame([(part, path, time.time_ns())], _LOG_SCHEMA)
-        record.coalesce(1).write.mode("append").json(self.log_dir)
+        seq = time.time_ns()
+        records = self.spark.createDataFrame([(p, path, seq) for p in parts], _LOG_SCHEMA)
+        records.coalesce(1).write.mode("append").json(self.log_dir)
         return path
 
     def _log(self) -> DataFrame | None:
@@ -71,10 +80,19 @@ class CommittedTable:
 
     def read(self) -> DataFrame:
         """The table as of its latest commits, read with its declared schema."""
-        paths = sorted(self.committed().values())
-        if not paths:
+        by_path: dict[str, list[str]] = {}
+        for part, path in self.committed().items():
+            by_path.setdefault(path, []).append(part)
+        if not by_path:
             return self.spark.createDataFrame([], self.schema)
-        frames = [self.spark.read.schema(self.schema).parquet(p) for p in paths]
+        frames = []
+        for path in sorted(by_path):
+            frame = self.spark.read.schema(self.schema).parquet(path)
+            parts = by_path[path]
+            if self.part_column and WHOLE not in parts:
+                col_type = self.schema[self.part_column].dataType
+                frame = frame.where(F.col(self.part_column).isin(*[F.lit(p).cast(col_type) for p in parts]))
+            frames.append(frame)
         out = frames[0]
         for f in frames[1:]:
             out = out.unionByName(f)
