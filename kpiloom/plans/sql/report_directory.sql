@@ -11,5 +11,6 @@ allr AS (SELECT * FROM e
          WHERE category_pos NOT IN (SELECT category_pos FROM e))
 SELECT CAST(row_number() OVER (ORDER BY category_pos, keyword_pos NULLS FIRST, catalog_pos NULLS FIRST) AS INTEGER) AS entry_pos,
        category_pos, category, keyword_pos, keyword, catalog_pos, report_id, title, visits,
-       CASE WHEN report_id IS NOT NULL THEN 'frameset?__report=report/' || report_id || '.rptdesign' END AS href
+       CASE WHEN report_id IS NOT NULL THEN 'frameset?__report=report/' || report_id || '.rptdesign' END AS href,
+       CASE WHEN report_id IS NOT NULL THEN coalesce(title, '') || ' (visits: ' || CAST(visits AS VARCHAR) || ')' END AS label
 FROM allr

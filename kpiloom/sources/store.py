@@ -96,7 +96,7 @@ class CommittedTable:
         out = frames[0]
         for f in frames[1:]:
             out = out.unionByName(f)
-        return out
+        return out.select(*[f.name for f in self.schema.fields])
 
     def adopt(self, path: str, part: str = WHOLE) -> None:
         """Commit an existing Parquet folder or file as the content of ``part``, without copying.
