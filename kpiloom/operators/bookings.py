@@ -13,12 +13,16 @@ REQUIRED_FOR_KPIS = ("sale_date", "gross_premium", "standard_premium")
 
 
 def distinct_bookings(bookings: DataFrame) -> DataFrame:
-    """One row per booking_id; re-sent copies are identical rows.
-
-    Hash-aggregates on booking_id with a map-side partial step, so copies that meet
-    in one input split collapse before the shuffle and no key is hot.
+    """One row per booking_id.
+
+    Re-sent copies are identical rows (same booking_id means same row), so a
+    ``distinct`` over the projected columns removes them. It runs as a hash
+    aggregate keyed on the row, with a map-side partial step: copies meeting in one
+    input split collapse before the shuffle, and since keys include booking_id no
+    key is hot. (``dropDuplicates`` would keep ``first()`` buffers of string
+    columns, which forces a sort-based aggregate.)
     """
-    return bookings.dropDuplicates(["booking_id"])
+    return bookings.distinct()
 
 
 def with_clean_channel(bookings: DataFrame) -> DataFrame:
@@ -89,14 +93,9 @@ def refresh_cutoff(sale_date: Column, days: int = 2) -> Column:
 
 def late_bookings(bookings: DataFrame, days: int = 2) -> DataFrame:
     """Bookings recorded after the evening refresh stopped recomputing their sale month."""
-    first_copy = (bookings.where(F.col("sale_date").isNotNull())
-                  .groupBy("booking_id")
-                  .agg(F.min_by(F.struct("agent_id", "sale_date", "gross_premium"), "booked_at").alias("b"),
-                       F.min("booked_at").alias("booked_at")))
     booked_day = F.to_date("booked_at")
-    return (first_copy
-            .where(booked_day > refresh_cutoff(F.col("b.sale_date"), days))
-            .select("booking_id", F.col("b.agent_id").alias("agent_id"),
-                    F.col("b.sale_date").alias("sale_date"), "booked_at",
-                    F.datediff(booked_day, F.col("b.sale_date")).alias("lag_days"),
-                    F.col("b.gross_premium").alias("gross_premium")))
+    rows = distinct_bookings(bookings.where(F.col("sale_date").isNotNull())
+                             .select("booking_id", "agent_id", "sale_date", "booked_at", "gross_premium"))
+    return (rows.where(booked_day > refresh_cutoff(F.col("sale_date"), days))
+            .select("booking_id", "agent_id", "sale_date", "booked_at",
+                    F.datediff(booked_day, F.col("sale_date")).alias("lag_days"), "gross_premium"))

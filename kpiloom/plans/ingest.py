@@ -23,12 +23,16 @@ CLEAN_BOOKINGS = T.StructType(PREMIUM_BOOKINGS.fields + [T.StructField("sale_mon
 QUARANTINED_BOOKINGS = T.StructType(PREMIUM_BOOKINGS.fields + [T.StructField("reason", T.StringType())])
 QUARANTINED_DIRECTORY = AGENT_DIRECTORY
 
+# Hash buckets per partition value of large partitioned writes (see CommittedTable).
+WRITE_SPREAD = 16
+
 
 def bookings_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean bookings (distinct valid rows, channel trimmed) by sale month; invalid rows quarantined."""
     out = out_dir or new_work_dir(spark, "bookings_ingest")
     clean, quarantine = bk.split_valid(Inputs(spark, base_dir).premium_bookings)
-    clean_table = CommittedTable(spark, f"{out}/bookings", CLEAN_BOOKINGS, partition_by=("sale_month",))
+    clean_table = CommittedTable(spark, f"{out}/bookings", CLEAN_BOOKINGS, partition_by=("sale_month",),
+                                 spread=WRITE_SPREAD)
     CommittedTable(spark, f"{out}/quarantine", QUARANTINED_BOOKINGS).write(quarantine)
     clean_table.write(clean.withColumn("sale_month", month_key(F.col("sale_date"))))
     return clean_table.read().drop("sale_month")
@@ -58,6 +62,7 @@ def directory_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = N
 def history_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Monthly snapshots, one row per agent and month, partitioned by month."""
     out = out_dir or new_work_dir(spark, "history_ingest")
-    table = CommittedTable(spark, f"{out}/history", AGENT_HISTORY, partition_by=("month_key",))
+    table = CommittedTable(spark, f"{out}/history", AGENT_HISTORY, partition_by=("month_key",),
+                           spread=WRITE_SPREAD)
     table.write(clean_history(Inputs(spark, base_dir).agent_history))
     return table.read()

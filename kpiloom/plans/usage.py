@@ -45,8 +45,10 @@ def visit_log_parse(spark: SparkSession, base_dir: str, out_dir: str | None = No
     from pyspark.sql import functions as F
     visits, quarantine = usage.parse_visits(Inputs(spark, base_dir).visit_log)
     out = out_dir or new_work_dir(spark, "visit_log_parse")
-    (visits.withColumn("visit_date", F.to_date("visited_at"))
-     .write.partitionBy("visit_date").parquet(f"{out}/visits"))
+    dated = visits.withColumn("visit_date", F.to_date("visited_at"))
+    # Cluster by day (spread over hash buckets so a busy day is written by several tasks).
+    bucket = F.pmod(F.xxhash64("report_id", "visited_at", "user_id", "extra"), F.lit(16))
+    dated.repartitionByRange("visit_date", bucket).write.partitionBy("visit_date").parquet(f"{out}/visits")
     quarantine.write.parquet(f"{out}/quarantine")
     return spark.read.parquet(f"{out}/visits").select("report_id", "visited_at", "user_id", "extra")
 
