@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from kpiloom.operators import approx, usage
 from kpiloom.session import new_work_dir
@@ -13,6 +14,14 @@ from kpiloom.sources.text import write_lines
 
 DEFAULT_PATTERN = "2025"
 
+PARSED_VISITS = T.StructType([
+    T.StructField("report_id", T.StringType()),
+    T.StructField("visited_at", T.TimestampNTZType()),
+    T.StructField("user_id", T.StringType()),
+    T.StructField("extra", T.StringType()),
+    T.StructField("visit_date", T.DateType()),
+])
+
 
 def report_usage(spark: SparkSession, base_dir: str, pattern: str = DEFAULT_PATTERN,
                  out_dir: str | None = None) -> DataFrame:
@@ -36,8 +45,8 @@ def report_directory(spark: SparkSession, base_dir: str, pattern: str = DEFAULT_
     t = Inputs(spark, base_dir)
     rows = usage.report_directory(usage.report_usage(t.visit_log, t.report_catalog, pattern), t.category_rules)
     out = out_dir or new_work_dir(spark, "report_directory")
-    rows.orderBy("entry_pos").write.parquet(out)
-    return spark.read.parquet(out)
+    rows.orderBy("entry_pos").write.parquet(f"{out}/directory")
+    return spark.read.parquet(f"{out}/directory")
 
 
 def visit_log_parse(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -50,7 +59,7 @@ def visit_log_parse(spark: SparkSession, base_dir: str, out_dir: str | None = No
     bucket = F.pmod(F.xxhash64("report_id", "visited_at", "user_id", "extra"), F.lit(16))
     dated.repartitionByRange("visit_date", bucket).write.partitionBy("visit_date").parquet(f"{out}/visits")
     quarantine.write.parquet(f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/visits").select("report_id", "visited_at", "user_id", "extra")
+    return spark.read.schema(PARSED_VISITS).parquet(f"{out}/visits").select("report_id", "visited_at", "user_id", "extra")
 
 
 def visit_counts(spark: SparkSession, base_dir: str, pattern: str = DEFAULT_PATTERN) -> DataFrame:

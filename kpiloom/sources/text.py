@@ -36,7 +36,7 @@ def read_usage_file(spark: SparkSession, path: str) -> DataFrame:
     """
     line = F.col("value")
     first_sep = F.locate(FIELD_SEP, line)
-    last_sep = F.length(line) - F.locate(FIELD_SEP[::-1], F.reverse(line)) - 1
+    last_sep = F.length(line) - F.locate(FIELD_SEP[::-1], F.reverse(line))
     return spark.read.text(path).select(
         F.substring_index(line, FIELD_SEP, 1).alias("report_id"),
         F.substring(line, first_sep + 2, last_sep - first_sep - 2).alias("title"),
