@@ -66,20 +66,28 @@ def booking_duplicates(bookings: DataFrame) -> DataFrame:
 
 def orphan_bookings(bookings: DataFrame, roster: DataFrame, branches: DataFrame,
                     areas: DataFrame) -> DataFrame:
-    """Bookings whose agent, branch or area code resolves to nothing, with the reasons."""
-    known_agents = roster.select("agent_id", F.lit(True).alias("_agent")).dropDuplicates(["agent_id"])
-    known_branches = branches.select("branch_id", F.lit(True).alias("_branch")).dropDuplicates(["branch_id"])
-    known_areas = areas.select("area_id", F.lit(True).alias("_area")).dropDuplicates(["area_id"])
+    """Bookings whose agent, branch or area code resolves to nothing, with the reasons.
+
+    Each code is first reduced to the small set of unknown values (distinct codes
+    anti-joined with their lookup), so the bookings are only joined with that set:
+    a house account holding a large share of the bookings is never a hot join key.
+    """
+    rows = distinct_bookings(bookings.select("booking_id", "agent_id", "branch_id", "area_id",
+                                             "sale_date", "gross_premium"))
+
+    def unknown(code: str, lookup: DataFrame, flag: str) -> DataFrame:
+        return (rows.select(code).distinct()
+                .join(lookup.select(code), code, "left_anti")
+                .withColumn(flag, F.lit(True)))
+
     reasons = F.array(
-        F.when(F.col("_agent").isNull(), F.lit("agent")),
-        F.when(F.col("_branch").isNull(), F.lit("branch")),
-        F.when(F.col("_area").isNull(), F.lit("area")),
+        F.when(F.col("_agent"), F.lit("agent")),
+        F.when(F.col("_branch"), F.lit("branch")),
+        F.when(F.col("_area"), F.lit("area")),
     )
-    return (distinct_bookings(bookings.select("booking_id", "agent_id", "branch_id", "area_id",
-                                              "sale_date", "gross_premium"))
-            .join(known_agents, "agent_id", "left")
-            .join(known_branches, "branch_id", "left")
-            .join(known_areas, "area_id", "left")
+    return (rows.join(unknown("agent_id", roster, "_agent"), "agent_id", "left")
+            .join(unknown("branch_id", branches, "_branch"), "branch_id", "left")
+            .join(unknown("area_id", areas, "_area"), "area_id", "left")
             .withColumn("reasons", F.filter(reasons, lambda r: r.isNotNull()))
             .where(F.size("reasons") > 0)
             .select("booking_id", "agent_id", "branch_id", "area_id", "sale_date",
