@@ -14,7 +14,7 @@ from .conftest import data_dir
 from .jobs import JOBS
 
 SQL = reference_sql()
-DATASETS = ("sf0.001", "odd")
+DATASETS = tuple(os.environ.get("SQL_TEST_DATASETS", "sf0.001,odd").split(","))
 
 
 @pytest.mark.parametrize("dataset", DATASETS)
