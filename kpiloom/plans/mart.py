@@ -27,8 +27,14 @@ from kpiloom.sources.tables import Inputs, table_path
 
 
 def open_store(spark: SparkSession, store_dir: str, seed_path: str | None = None) -> CommittedTable:
-    """The stored KPI table at ``store_dir``; an empty store adopts ``seed_path`` as version 1."""
-    table = CommittedTable(spark, store_dir, KPI_STORE, partition_by=("period_key",))
+    """The stored KPI table at ``store_dir``; an empty store adopts ``seed_path`` as version 1.
+
+    The table is partitioned by period and its commits can replace single periods: rows
+    of a period never depend on other periods, so the evening refresh rewrites one
+    month and the daily run one day, while a full rebuild replaces the whole table.
+    """
+    table = CommittedTable(spark, store_dir, KPI_STORE, partition_by=("period_key",),
+                           part_column="period_key")
     if seed_path and not table.committed():
         table.adopt(seed_path)
     return table
@@ -49,6 +55,19 @@ def _monthly(t: Inputs, months: list[int], ts) -> DataFrame:
                             t.branch_names, t.area_names, months, ts)
 
 
+def day_keys(store: DataFrame) -> list[int]:
+    """Day-grain period keys present in the stored table (a handful of values)."""
+    return sorted(r[0] for r in store.where(is_day_key(F.col("period_key")))
+                  .select("period_key").distinct().collect())
+
+
+def replace_day(table: CommittedTable, day_rows: DataFrame, as_of: date) -> None:
+    """Commit the day's rows and retire every other stored day in the same commit."""
+    day = key_of_day(as_of)
+    retired = [k for k in day_keys(table.read()) if k != day]
+    table.write_parts(day_rows, [str(day)] + [str(k) for k in retired])
+
+
 def daily_kpis(spark: SparkSession, base_dir: str, as_of: date = date(2025, 6, 15),
                store_dir: str | None = None) -> DataFrame:
     """Day rows for ``as_of``; the stored table loses every earlier day row and gains these."""
@@ -56,18 +75,23 @@ def daily_kpis(spark: SparkSession, base_dir: str, as_of: date = date(2025, 6, 1
     table = _store_for(spark, base_dir, store_dir, "kpi_store")
     day = daily_kpi_rows(t.premium_bookings, t.agent_directory, t.branch_names, t.area_names, as_of,
                          run_timestamp())
-    table.write(mart.purge_daily_rows(table.read()).unionByName(day))
+    replace_day(table, day, as_of)
     return table.read().where(F.col("period_key") == key_of_day(as_of))
 
 
 def incremental_refresh(spark: SparkSession, base_dir: str, as_of: date = date(2025, 6, 2),
                         store_dir: str | None = None) -> DataFrame:
-    """Evening refresh: recompute the lookback month once and replace its team slices."""
+    """Evening refresh: recompute the lookback month once and replace its team slices.
+
+    Only the lookback month's partition is rewritten: its rows outside the replaced
+    slices are carried over, then the month is committed as one part.
+    """
     t = Inputs(spark, base_dir)
     table = _store_for(spark, base_dir, store_dir, "kpi_store")
     month = lookback_month(as_of)
     fresh = _monthly(t, [month], run_timestamp())
-    table.write(mart.replace_slices(table.read(), monthly_slices(spark, [month]), fresh))
+    current = table.read().where(F.col("period_key") == month)
+    table.write_parts(mart.replace_slices(current, monthly_slices(spark, [month]), fresh), [str(month)])
     return table.read()
 
 

@@ -88,27 +88,45 @@ class CommittedTable:
             return None
 
     def committed(self) -> dict[str, str]:
-        """Newest committed folder of every part (a few rows of metadata)."""
+        """The folder currently holding each part (a few rows of metadata).
+
+        A whole-table commit supersedes every earlier commit; parts committed after
+        it override their own values of ``part_column`` within it.
+        """
         log = self._log()
         if log is None:
             return {}
-        latest = log.groupBy("part").agg(F.max_by("path", "seq").alias("path"))
-        return {r["part"]: r["path"] for r in latest.collect()}
+        records = sorted((r["seq"], r["part"], r["path"]) for r in log.collect())
+        current: dict[str, str] = {}
+        for _, part, path in records:
+            if part == WHOLE:
+                current = {}
+            current[part] = path
+        return current
 
     def read(self) -> DataFrame:
         """The table as of its latest commits, read with its declared schema."""
+        current = self.committed()
+        if not current:
+            return self.spark.createDataFrame([], self.schema)
         by_path: dict[str, list[str]] = {}
-        for part, path in self.committed().items():
+        for part, path in current.items():
             by_path.setdefault(path, []).append(part)
-        if not by_path:
-            return self.spark.createDataFrame([], self.schema)
+        overridden = [p for p in current if p != WHOLE]
         frames = []
         for path in sorted(by_path):
             frame = self.spark.read.schema(self.schema).parquet(path)
             parts = by_path[path]
-            if self.part_column and WHOLE not in parts:
+            if self.part_column:
                 col_type = self.schema[self.part_column].dataType
-                frame = frame.where(F.col(self.part_column).isin(*[F.lit(p).cast(col_type) for p in parts]))
+                if WHOLE in parts:
+                    # The whole-table folder minus the values that later parts replaced.
+                    later = [p for p in overridden if p not in parts]
+                    if later:
+                        frame = frame.where(~F.col(self.part_column).isin(
+                            *[F.lit(p).cast(col_type) for p in later]))
+                else:
+                    frame = frame.where(F.col(self.part_column).isin(*[F.lit(p).cast(col_type) for p in parts]))
             frames.append(frame)
         out = frames[0]
         for f in frames[1:]:

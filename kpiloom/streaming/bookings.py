@@ -19,10 +19,9 @@ from kpiloom.config import SALES_CHANNELS
 from kpiloom.functions.periods import day_key, key_of_day, month_key, same_day_prior_year
 from kpiloom.functions.text import strip_spaces
 from kpiloom.operators import bookings as bk
-from kpiloom.operators.mart import purge_daily_rows
 from kpiloom.plans.ingest import CLEAN_BOOKINGS, QUARANTINED_BOOKINGS
 from kpiloom.plans.kpis import daily_kpi_rows
-from kpiloom.plans.mart import open_store
+from kpiloom.plans.mart import open_store, replace_day
 from kpiloom.session import new_work_dir, run_timestamp
 from kpiloom.sources.schemas import MEASURE, PREMIUM_BOOKINGS, TEAM_KEY
 from kpiloom.sources.store import CommittedTable
@@ -156,7 +155,7 @@ def streaming_daily_kpis(spark: SparkSession, base_dir: str, as_of: date = date(
         ledger.merge(batch.where(F.col("sale_date").isin(*days)), batch_id)
         day = daily_kpi_rows(ledger.read(), t.agent_directory, t.branch_names, t.area_names, as_of,
                              run_timestamp(), deduplicated=True)
-        store.write(purge_daily_rows(store.read()).unionByName(day))
+        replace_day(store, day, as_of)
 
     run_available(booking_stream(spark, base_dir), f"{out}/_checkpoint", "append", update)
     return store.read().where(F.col("period_key") == key_of_day(as_of))
