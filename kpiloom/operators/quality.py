@@ -95,8 +95,11 @@ def org_drift(bookings: DataFrame, roster: DataFrame) -> DataFrame:
 
 
 def clean_history(history: DataFrame) -> DataFrame:
-    """One snapshot row per (month_key, agent_id), trailing padding removed from labels."""
-    return (history.dropDuplicates(["month_key", "agent_id"])
+    """One snapshot row per (month_key, agent_id), trailing padding removed from labels.
+
+    Rows of one agent and month are copies, so a hash ``distinct`` collapses them.
+    """
+    return (history.distinct()
             .select("month_key", "agent_id", rstrip_spaces("agent_type").alias("agent_type"),
                     "branch_id", "area_id", rstrip_spaces("dept_name").alias("dept_name"),
                     rstrip_spaces("team_name").alias("team_name")))
@@ -135,12 +138,16 @@ def grade_changes(history: DataFrame) -> DataFrame:
 
 
 def supervisor_ratio(history: DataFrame) -> DataFrame:
-    """Per branch and month: distinct agents, distinct supervisors and their ratio."""
+    """Per branch and month: distinct agents, distinct supervisors and their ratio.
+
+    Two plain aggregations (per agent, then per branch and month) instead of two
+    distinct counts, which Spark would run by expanding every row twice.
+    """
     sup = rstrip_spaces("agent_type").isin(*SUPERVISOR_GRADES)
-    return (history.distinct()
-            .groupBy("branch_id", "month_key")
-            .agg(F.count_distinct("agent_id").alias("agents"),
-                 F.count_distinct(F.when(sup, F.col("agent_id"))).alias("supervisors"))
+    per_agent = (history.groupBy("branch_id", "month_key", "agent_id")
+                 .agg(F.max(sup.cast("int")).alias("_sup")))
+    return (per_agent.groupBy("branch_id", "month_key")
+            .agg(F.count(F.lit(1)).alias("agents"), F.count_if(F.col("_sup") == 1).alias("supervisors"))
             .withColumn("ratio", F.col("supervisors").cast("double") / F.col("agents").cast("double")))
 
 
