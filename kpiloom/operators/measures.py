@@ -19,10 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kpiloom.config import (BAND_UPPER, HEADCOUNT_KPI, PREMIUM_BAND_LOWER, PRODUCER_BANDS,
-                            SALES_CHANNELS, SUPERVISOR_CHANNEL, SUPERVISOR_GRADES,
-                            SUPERVISOR_KPI, ProducerBand)
-from kpiloom.functions.periods import (CURRENT, PRIOR, Period, period_tags, spans_filter,
-                                       month_key)
+                            SALES_CHANNELS, SUPERVISOR_CHANNEL, SUPERVISOR_GRADES, ProducerBand)
+from kpiloom.functions.periods import CURRENT, PRIOR, Period, period_tags, spans_filter
 from kpiloom.functions.text import rstrip_spaces, strip_spaces
 from kpiloom.operators.bookings import distinct_bookings
 from kpiloom.sources.schemas import MEASURE, TEAM_KEY
@@ -217,6 +215,25 @@ def supervisor_headcount(history: DataFrame, branches: DataFrame, areas: DataFra
                          "dept_name", "team_name", "current_value", "prior_value")
 
 
+# Tenure bands: label and exclusive upper bound in completed years of service.
+TENURE_BANDS = (("under_1", 1), ("1_to_3", 3))
+TENURE_TOP_BAND = "3_plus"
+
+
+def tenure_band_headcount(roster: DataFrame, day) -> DataFrame:
+    """Agents on the books per channel, team and tenure band on one day.
+
+    Tenure is the number of whole years from hire date to ``day``.
+    """
+    years = F.floor(F.months_between(F.lit(day), F.col("hire_date")) / 12)
+    band = F.lit(TENURE_TOP_BAND)
+    for label, upper in reversed(TENURE_BANDS):
+        band = F.when(years < upper, F.lit(label)).otherwise(band)
+    return (roster.where(on_books(F.lit(day)))
+            .groupBy(strip_spaces("channel").alias("channel"), *TEAM_KEY, band.alias("tenure_band"))
+            .agg(F.count(F.lit(1)).alias("headcount")))
+
+
 def headcount_flow(roster: DataFrame, first_day, last_day) -> DataFrame:
     """Per channel and team: agents at the start, joiners, leavers and agents at the end."""
     hire, leave = F.col("hire_date"), F.col("leave_date")
@@ -229,9 +246,3 @@ def headcount_flow(roster: DataFrame, first_day, last_day) -> DataFrame:
                  F.count_if(on_books(l)).alias("closing"))
             .where((F.col("opening") + F.col("joiners") + F.col("leavers") + F.col("closing")) > 0))
 
-
-__all__ = [
-    "booking_team_measures", "headcount_team_measures", "supervisor_counts", "team_premium",
-    "producer_bands", "opening_headcount", "supervisor_headcount", "headcount_flow",
-    "tagged_sales", "agent_production", "in_band", "pairing_tag", "month_key",
-]

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kpiloom.config import SALES_CHANNELS, SUPERVISOR_GRADES
-from kpiloom.functions.periods import month_key
 from kpiloom.functions.text import rstrip_spaces, strip_spaces
 from kpiloom.operators.bookings import distinct_bookings, sales_bookings
 from kpiloom.sources.schemas import TEAM_KEY
@@ -163,12 +162,3 @@ def new_agent_activation(roster: DataFrame, bookings: DataFrame, first_hire, las
     return (hired.join(first, "agent_id", "left")
             .select("agent_id", "channel", "hire_date", "first_sale",
                     F.datediff("first_sale", "hire_date").alias("days_to_first_sale")))
-
-
-def orphan_agent_ids(bookings: DataFrame, roster: DataFrame) -> DataFrame:
-    """Agent ids of bookings that are not on the roster."""
-    return (bookings.select("agent_id").distinct()
-            .join(roster.select("agent_id"), "agent_id", "left_anti"))
-
-
-__all__ = ["month_key"]

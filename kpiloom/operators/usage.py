@@ -220,3 +220,21 @@ def top_reports_per_category(entries: DataFrame, top: int = 5) -> DataFrame:
     return (per_cat.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
             .select("category_pos", "category", F.col("rank").cast("int").alias("rank"), "catalog_pos",
                     "report_id", "title", "visits"))
+
+
+def category_monthly_visits(visits: DataFrame, catalog: DataFrame, rules: DataFrame) -> DataFrame:
+    """Visits per directory category and visit month.
+
+    A catalogued report belongs to every category one of whose keywords occurs in its
+    ``report_id##title`` text; its visits count once per category. Visits are counted
+    per report and month first, so the keyword join only sees that small frame.
+    """
+    per_report = (visits.groupBy("report_id", (F.year("visited_at") * 100 + F.month("visited_at"))
+                                 .cast("int").alias("month_key"))
+                  .agg(F.count(F.lit(1)).alias("visits")))
+    text = F.concat(F.col("report_id"), F.lit(FIELD_SEP), F.coalesce(F.col("title"), F.lit("")))
+    member = (_keyword_matches(catalog, text, rules)
+              .select("category_pos", "category", "report_id").distinct())
+    return (per_report.join(member, "report_id", "inner")
+            .groupBy("category_pos", "category", "month_key")
+            .agg(F.sum("visits").alias("visits"), F.count(F.lit(1)).alias("reports")))

@@ -20,7 +20,7 @@ from kpiloom.operators import measures
 from kpiloom.operators.naming import team_unit_names as _team_unit_names
 from kpiloom.operators.naming import with_org_names, with_team_names
 from kpiloom.session import run_timestamp
-from kpiloom.sources.schemas import MEASURE, STORE_COLUMNS, TEAM_KEY
+from kpiloom.sources.schemas import MEASURE
 from kpiloom.sources.tables import Inputs
 
 
@@ -124,6 +124,11 @@ def opening_headcount(spark: SparkSession, base_dir: str, channel: str = "YX",
     return measures.opening_headcount(Inputs(spark, base_dir).agent_roster, channel, day)
 
 
+def tenure_band_headcount(spark: SparkSession, base_dir: str, day: date = date(2025, 6, 1)) -> DataFrame:
+    """Agents on the books per team and tenure band on one day."""
+    return measures.tenure_band_headcount(Inputs(spark, base_dir).agent_roster, day)
+
+
 def supervisor_headcount(spark: SparkSession, base_dir: str, month: int = 202506) -> DataFrame:
     """Supervisor-grade snapshot rows per named unit, month and a year earlier."""
     t = Inputs(spark, base_dir)
@@ -140,5 +145,3 @@ def team_unit_names(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Inputs(spark, base_dir)
     return _team_unit_names(t.premium_bookings, t.agent_directory, t.branch_names, t.area_names)
 
-
-__all__ = ["TEAM_KEY", "STORE_COLUMNS"]

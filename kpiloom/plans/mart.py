@@ -21,7 +21,7 @@ from kpiloom.functions.periods import (is_day_key, key_of_day, key_of_month, loo
 from kpiloom.operators import mart, rollup
 from kpiloom.plans.kpis import daily_kpi_rows, monthly_kpi_rows
 from kpiloom.session import new_work_dir, run_timestamp
-from kpiloom.sources.schemas import KPI_STORE, NAME_COLUMNS, STORE_COLUMNS
+from kpiloom.sources.schemas import KPI_STORE, NAME_COLUMNS
 from kpiloom.sources.store import CommittedTable
 from kpiloom.sources.tables import Inputs, table_path
 
@@ -230,5 +230,3 @@ def kpi_wide_view(spark: SparkSession, base_dir: str) -> DataFrame:
     """The stored table with one row per unit and period and a column pair per KPI."""
     return mart.kpi_wide_view(_store(spark, base_dir))
 
-
-__all__ = ["STORE_COLUMNS"]

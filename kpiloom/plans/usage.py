@@ -134,3 +134,9 @@ def approx_distinct_users(spark: SparkSession, base_dir: str) -> DataFrame:
 def approx_top_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     """Most visited report ids from bounded-memory heavy-hitter summaries."""
     return approx.approx_top_reports(Inputs(spark, base_dir).visit_log)
+
+
+def category_monthly_visits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Visits per directory category and month over the whole log."""
+    t = Inputs(spark, base_dir)
+    return usage.category_monthly_visits(usage.visit_records(t.visit_log), t.report_catalog, t.category_rules)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kpiloom.config import SALES_CHANNELS
-from kpiloom.functions.periods import day_key, key_of_day, month_key, same_day_prior_year
+from kpiloom.functions.periods import key_of_day, month_key, same_day_prior_year
 from kpiloom.functions.text import strip_spaces
 from kpiloom.operators import bookings as bk
 from kpiloom.plans.ingest import CLEAN_BOOKINGS, QUARANTINED_BOOKINGS
@@ -40,7 +40,6 @@ TEAM_MONTH_TOTALS = T.StructType([
     T.StructField("bookings", T.LongType()),
 ])
 
-ALERT_COLUMNS = ("booking_id", "agent_id", "sale_date", "booked_at", "lag_days", "gross_premium")
 
 
 def booking_stream(spark: SparkSession, base_dir: str, max_files: int | None = None) -> DataFrame:
@@ -160,5 +159,3 @@ def streaming_daily_kpis(spark: SparkSession, base_dir: str, as_of: date = date(
     run_available(booking_stream(spark, base_dir), f"{out}/_checkpoint", "append", update)
     return store.read().where(F.col("period_key") == key_of_day(as_of))
 
-
-__all__ = ["day_key", "ALERT_COLUMNS"]
