@@ -50,14 +50,21 @@ def supervisor_kpi_rows(history: DataFrame, branches: DataFrame, areas: DataFram
 def monthly_kpi_rows(bookings: DataFrame, roster: DataFrame, history: DataFrame, directory: DataFrame,
                      branches: DataFrame, areas: DataFrame, months: list[int], processed_at: Column,
                      channels=SALES_CHANNELS, null_safe: bool = False,
-                     deduplicated: bool = False) -> DataFrame:
-    """All twelve KPIs per team for each month, beside the whole same month a year earlier."""
-    booking_periods = [month_period(m) for m in months]
+                     deduplicated: bool = False, day: date | None = None) -> DataFrame:
+    """All twelve KPIs per team for each month, beside the whole same month a year earlier.
+
+    With ``day``, the ten booking KPIs of that day (beside the same day a year earlier)
+    come from the same pass over the bookings, keyed by the day's ``yyyyMMdd``.
+    """
+    booking_periods = [month_period(m) for m in months] + ([day_period(day)] if day else [])
     opening_periods = [opening_period(m) for m in months]
-    team = (measures.booking_team_measures(
-                measures.tagged_sales(bookings, booking_periods, channels, deduplicated), null_safe=null_safe)
-            .unionByName(measures.headcount_team_measures(roster, opening_periods, channels, null_safe)))
+    team = measures.booking_team_measures(
+        measures.tagged_sales(bookings, booking_periods, channels, deduplicated), null_safe=null_safe)
+    if months:
+        team = team.unionByName(measures.headcount_team_measures(roster, opening_periods, channels, null_safe))
     rows = team_kpi_rows(with_team_names(team, directory, branches, areas), processed_at)
+    if not months:
+        return rows
     return rows.unionByName(supervisor_kpi_rows(history, branches, areas, months, processed_at))
 
 

@@ -117,9 +117,11 @@ def kpi_mart_refresh(spark: SparkSession, base_dir: str, as_of: date = date(2025
     table = _store_for(spark, base_dir, store_dir, "kpi_store")
     ts = run_timestamp()
     months = refresh_months(as_of, mode)
-    base = mart.replace_slices(mart_base_rows(table.read()), monthly_slices(spark, months), _monthly(t, months, ts))
-    day = daily_kpi_rows(t.premium_bookings, t.agent_directory, t.branch_names, t.area_names, as_of, ts)
-    table.write(rollup.derive_levels(rollup.fill_leaderless(base.unionByName(day)), ts))
+    # Recomputed months and the as-of day come from one pass over the bookings.
+    fresh = monthly_kpi_rows(t.premium_bookings, t.agent_roster, t.agent_history, t.agent_directory,
+                             t.branch_names, t.area_names, months, ts, day=as_of)
+    base = mart.replace_slices(mart_base_rows(table.read()), monthly_slices(spark, months), fresh)
+    table.write(rollup.derive_levels(rollup.fill_leaderless(base), ts))
     return table.read()
 
 

@@ -98,3 +98,16 @@ def test_backfill_resumes_without_duplicates(spark, folder, scratch):
     done = mart.mart_backfill_resume(spark, folder, as_of=date(2015, 6, 15), first_month=201501, store_dir=scratch)
     expected = kpis.monthly_kpis(spark, folder, as_of=date(2015, 6, 15))
     assert _rows(done) == _rows(expected)
+
+
+def test_refreshed_mart_satisfies_its_invariants(spark, scratch):
+    from kpiloom.operators.mart import mart_invariants
+    from .conftest import data_dir
+    out = mart.kpi_mart_refresh(spark, data_dir("sf0.001"), store_dir=scratch)
+    assert out.count() > 0
+    broken = mart_invariants(out).collect()
+    assert broken == []
+    # Every level carries its own total row per channel, KPI and period.
+    per_slice = out.groupBy("channel", "level", "kpi", "period_key").agg(
+        F.count_if(F.col("branch_name") == "TOTAL").alias("totals"))
+    assert per_slice.where(F.col("totals") != 1).count() == 0
