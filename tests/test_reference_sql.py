@@ -27,7 +27,7 @@ def test_matches_reference_sql(spark, name, dataset):
     try:
         con.sql(SQL[name]).fetchall()
     except duckdb.InvalidInputException:
-        # The reference refuses the input (such as an ambiguous leader name): so must the job.
+        # When the SQL refuses the input (such as an ambiguous leader name), so must the job.
         with pytest.raises(Exception):
             JOBS[name](spark, base).collect()
         return

@@ -13,6 +13,7 @@ from kpiloom.sources.schemas import STORE_COLUMNS
 
 from .tables import booking, write_inputs
 
+# Made-up directory, organisation names and sales for the test.
 DIRECTORY = [(100, "Li"), (200, "Wu")]
 BRANCHES = [(1, "North")]
 AREAS = [(101, "Harbour")]
