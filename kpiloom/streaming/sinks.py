@@ -32,26 +32,35 @@ class UpsertLog:
 
     Each batch's changed rows are committed as one part named after the batch id, so a
     batch replayed after a restart is recognised and skipped. Readers see, per key,
-    the row of the greatest batch id.
+    the row of the greatest batch id. Every ``compact_every`` batches the current rows
+    are committed as a whole-table snapshot, which supersedes the batch parts before it,
+    so reads stay proportional to the result, not to the number of batches.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, key: tuple[str, ...]):
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, key: tuple[str, ...],
+                 compact_every: int = 50):
         self.key = tuple(key)
         self.schema = schema
+        self.compact_every = compact_every
         self.table = CommittedTable(spark, root, T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())]))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         part = batch_part(batch_id)
-        if part in self.table.committed():
-            return
-        self.table.write(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), part=part)
-
-    def read(self) -> DataFrame:
-        values = [f.name for f in self.schema.fields if f.name not in self.key]
+        committed = self.table.committed()
+        if part not in committed:
+            self.table.write(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), part=part)
+            if len(committed) + 1 > self.compact_every:
+                self.table.write(self._latest_rows())
+
+    def _latest_rows(self) -> DataFrame:
+        values = [f.name for f in self.schema.fields if f.name not in self.key] + ["batch_id"]
         latest = F.max_by(F.struct(*values), "batch_id")
         return (self.table.read().groupBy(*self.key).agg(latest.alias("_v"))
                 .select(*self.key, *[F.col(f"_v.{c}").alias(c) for c in values]))
 
+    def read(self) -> DataFrame:
+        return self._latest_rows().drop("batch_id")
+
 
 def run_available(stream: DataFrame, checkpoint: str, output_mode: str = "update",
                   sink: Callable[[DataFrame, int], None] | None = None, path: str | None = None) -> StreamingQuery:

@@ -81,3 +81,15 @@ def test_visit_streams(spark, base, scratch):
     hourly = two_phase(spark, base, "visit_log", VISIT_LOG, f"{scratch}/h",
                        lambda s, o: sv.run_hourly_visits(spark, s, o))
     assert_same_rows(hourly, duck(base), reference_sql()["streaming_hourly_visits"])
+
+
+def test_upsert_log_compaction_keeps_latest_rows(spark, scratch):
+    from pyspark.sql import types as T
+    from kpiloom.streaming.sinks import UpsertLog
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
+    log = UpsertLog(spark, scratch, schema, ("k",), compact_every=3)
+    for batch_id, rows in enumerate([[("a", 1), (None, 1)], [("a", 2)], [("b", 1)], [("b", 2), (None, 5)], [("a", 3)]]):
+        log.write_batch(spark.createDataFrame(rows, schema), batch_id)
+    log.write_batch(spark.createDataFrame([("a", 99)], schema), 4)  # a replayed batch changes nothing
+    assert sorted(map(tuple, log.read().collect()), key=str) == sorted([("a", 3), ("b", 2), (None, 5)], key=str)
+    assert len(log.table.committed()) < 5
