@@ -39,12 +39,17 @@ def bookings_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = No
 
 
 def clean_directory(directory: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(one name per agent, quarantined rows of agents with conflicting names)."""
-    names = F.array_distinct(F.collect_list(strip_spaces("agent_name")))
-    per_agent = directory.groupBy("agent_id").agg(names.alias("_names"))
-    conflicting = per_agent.where(F.size("_names") >= 2).select("agent_id")
-    clean = (per_agent.where(F.size("_names") <= 1)
-             .select("agent_id", F.get(F.col("_names"), 0).alias("agent_name")))
+    """(one name per agent, quarantined rows of agents with conflicting names).
+
+    Names are reduced to distinct (agent, trimmed name) pairs before they are counted,
+    so an agent with very many entries is collapsed by the map-side partial step and no
+    group's names are gathered into one list.
+    """
+    names = (directory.select("agent_id", strip_spaces("agent_name").alias("agent_name")).distinct()
+             .groupBy("agent_id")
+             .agg(F.count("agent_name").alias("_names"), F.min("agent_name").alias("agent_name")))
+    conflicting = names.where(F.col("_names") >= 2).select("agent_id")
+    clean = names.where(F.col("_names") <= 1).select("agent_id", "agent_name")
     quarantine = directory.join(conflicting, "agent_id", "left_semi")
     return clean, quarantine
 
