@@ -28,13 +28,22 @@ WRITE_SPREAD = 16
 
 
 def bookings_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Clean bookings (distinct valid rows, channel trimmed) by sale month; invalid rows quarantined."""
+    """Clean bookings (distinct valid rows, channel trimmed) by sale month; invalid rows quarantined.
+
+    One range shuffle on (sale month, booking id) both groups every copy of a booking
+    into one task, so de-duplication needs no further exchange, and clusters the rows
+    by month for the partitioned write; a large month spans several tasks.
+    """
     out = out_dir or new_work_dir(spark, "bookings_ingest")
-    clean, quarantine = bk.split_valid(Inputs(spark, base_dir).premium_bookings)
-    clean_table = CommittedTable(spark, f"{out}/bookings", CLEAN_BOOKINGS, partition_by=("sale_month",),
-                                 spread=WRITE_SPREAD)
-    CommittedTable(spark, f"{out}/quarantine", QUARANTINED_BOOKINGS).write(quarantine)
-    clean_table.write(clean.withColumn("sale_month", month_key(F.col("sale_date"))))
+    tagged = Inputs(spark, base_dir).premium_bookings.withColumn("reason", bk.invalid_reason())
+    clean = (tagged.where(F.col("reason").isNull()).drop("reason")
+             .withColumn("sale_month", month_key(F.col("sale_date")))
+             .repartitionByRange("sale_month", "booking_id")
+             .distinct()
+             .withColumn("channel", strip_spaces("channel")))
+    clean_table = CommittedTable(spark, f"{out}/bookings", CLEAN_BOOKINGS, partition_by=("sale_month",))
+    CommittedTable(spark, f"{out}/quarantine", QUARANTINED_BOOKINGS).write(tagged.where(F.col("reason").isNotNull()))
+    clean_table.write(clean, clustered=True)
     return clean_table.read().drop("sale_month")
 
 

@@ -57,15 +57,19 @@ class CommittedTable:
     def log_dir(self) -> str:
         return f"{self.root}/_commits"
 
-    def write(self, df: DataFrame, part: str = WHOLE) -> str:
+    def write(self, df: DataFrame, part: str = WHOLE, clustered: bool = False) -> str:
         """Write ``df`` as the new content of ``part`` and commit it; returns its folder."""
-        return self.write_parts(df, [part])
+        return self.write_parts(df, [part], clustered)
 
-    def write_parts(self, df: DataFrame, parts: list[str]) -> str:
-        """Write ``df`` once as the new content of several parts and commit them together."""
+    def write_parts(self, df: DataFrame, parts: list[str], clustered: bool = False) -> str:
+        """Write ``df`` once as the new content of several parts and commit them together.
+
+        ``clustered`` says the frame is already clustered on the partition columns (for
+        instance by the shuffle that de-duplicated it), so no clustering shuffle is added.
+        """
         path = f"{self.root}/data/{parts[0]}/{time.time_ns()}-{uuid.uuid4().hex[:8]}"
         df = df.select(*[f.name for f in self.schema.fields])
-        if self.partition_by:
+        if self.partition_by and not clustered:
             keys = [F.col(c) for c in self.partition_by]
             if self.spread > 1:
                 keys.append(F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(self.spread)))
