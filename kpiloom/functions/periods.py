@@ -131,6 +131,15 @@ def opening_period(key: int) -> Period:
     return Period(key, Span(s, s), Span(p, p))
 
 
+def span_months(periods: list[Period]) -> list[int]:
+    """Every month key touched by any span of the periods."""
+    months = set()
+    for p in periods:
+        for _, s in p.spans():
+            months.update(month_spine(key_of_month(s.start), key_of_month(s.end)))
+    return sorted(months)
+
+
 def spans_filter(d: Column, periods: list[Period]) -> Column:
     """Disjunction of every span as literal range predicates, for scan pushdown."""
     spans = sorted({(s.start, s.end) for p in periods for _, s in p.spans()})

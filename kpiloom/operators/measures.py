@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from kpiloom.config import (BAND_UPPER, HEADCOUNT_KPI, PREMIUM_BAND_LOWER, PRODUCER_BANDS,
                             SALES_CHANNELS, SUPERVISOR_CHANNEL, SUPERVISOR_GRADES, ProducerBand)
-from kpiloom.functions.periods import CURRENT, PRIOR, Period, period_tags, spans_filter
+from kpiloom.functions.periods import CURRENT, PRIOR, Period, period_tags, span_months, spans_filter
 from kpiloom.functions.text import rstrip_spaces, strip_spaces
 from kpiloom.operators.bookings import distinct_bookings
 from kpiloom.sources.schemas import MEASURE, TEAM_KEY
@@ -51,9 +51,12 @@ def tagged_sales(bookings: DataFrame, periods: list[Period], channels=SALES_CHAN
     """Sales-channel bookings tagged with every (period_key, side) span holding their sale date.
 
     The literal date ranges go into the scan filter, so Parquet skips row groups
-    outside the requested spans; copies of a booking collapse after the filter.
+    outside the requested spans; copies of a booking collapse after the filter. A
+    table partitioned by ``sale_month`` is also pruned to the months of the spans.
     """
     d = F.col("sale_date")
+    if "sale_month" in bookings.columns:
+        bookings = bookings.where(F.col("sale_month").isin(*span_months(periods)))
     rows = (bookings
             .where(spans_filter(d, periods))
             .select("booking_id", "agent_id", strip_spaces("channel").alias("channel"), *TEAM_KEY,

@@ -15,7 +15,7 @@ from kpiloom.functions.text import strip_spaces
 from kpiloom.operators import bookings as bk
 from kpiloom.operators.quality import clean_history
 from kpiloom.session import new_work_dir
-from kpiloom.sources.schemas import AGENT_DIRECTORY, AGENT_HISTORY, PREMIUM_BOOKINGS
+from kpiloom.sources.schemas import AGENT_DIRECTORY, AGENT_HISTORY, DEDUPLICATED_BOOKINGS, PREMIUM_BOOKINGS
 from kpiloom.sources.store import CommittedTable
 from kpiloom.sources.tables import Inputs
 
@@ -47,6 +47,24 @@ def bookings_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = No
     return clean_table.read().drop("sale_month")
 
 
+def deduplicated_bookings(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every booking once, all rows kept as delivered, partitioned by sale month.
+
+    This is the input the KPI jobs can read instead of the raw bookings (``bookings_table``):
+    they then skip their own de-duplication shuffle and read only the months they need.
+    Unlike the clean table it keeps rows with NULL amounts, which KPIs still count.
+    One range shuffle on (sale month, booking id) de-duplicates and clusters by month.
+    """
+    out = out_dir or new_work_dir(spark, "deduplicated_bookings")
+    rows = (Inputs(spark, base_dir).premium_bookings
+            .withColumn("sale_month", month_key(F.col("sale_date")))
+            .repartitionByRange("sale_month", "booking_id")
+            .distinct())
+    table = CommittedTable(spark, out, DEDUPLICATED_BOOKINGS, partition_by=("sale_month",))
+    table.write(rows, clustered=True)
+    return table.read()
+
+
 def clean_directory(directory: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(one name per agent, quarantined rows of agents with conflicting names).
 

@@ -91,11 +91,13 @@ def yoy_gross_rows(bookings: DataFrame, directory: DataFrame, branches: DataFram
 
 # Jobs over a data folder -----------------------------------------------------------
 
-def monthly_kpis(spark: SparkSession, base_dir: str, as_of: date = date(2025, 6, 15)) -> DataFrame:
+def monthly_kpis(spark: SparkSession, base_dir: str, as_of: date = date(2025, 6, 15),
+                 bookings_table: str | None = None) -> DataFrame:
     """Team rows of all twelve KPIs for every month of as_of's year so far."""
-    t = Inputs(spark, base_dir)
+    t = Inputs(spark, base_dir, bookings_table)
     return monthly_kpi_rows(t.premium_bookings, t.agent_roster, t.agent_history, t.agent_directory,
-                            t.branch_names, t.area_names, year_to_date_months(as_of), run_timestamp())
+                            t.branch_names, t.area_names, year_to_date_months(as_of), run_timestamp(),
+                            deduplicated=t.deduplicated)
 
 
 def yoy_gross_by_team(spark: SparkSession, base_dir: str, month: int = 202506,

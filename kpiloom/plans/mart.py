@@ -52,7 +52,7 @@ def monthly_slices(spark: SparkSession, months: list[int]) -> DataFrame:
 
 def _monthly(t: Inputs, months: list[int], ts) -> DataFrame:
     return monthly_kpi_rows(t.premium_bookings, t.agent_roster, t.agent_history, t.agent_directory,
-                            t.branch_names, t.area_names, months, ts)
+                            t.branch_names, t.area_names, months, ts, deduplicated=t.deduplicated)
 
 
 def day_keys(store: DataFrame) -> list[int]:
@@ -69,24 +69,24 @@ def replace_day(table: CommittedTable, day_rows: DataFrame, as_of: date) -> None
 
 
 def daily_kpis(spark: SparkSession, base_dir: str, as_of: date = date(2025, 6, 15),
-               store_dir: str | None = None) -> DataFrame:
+               store_dir: str | None = None, bookings_table: str | None = None) -> DataFrame:
     """Day rows for ``as_of``; the stored table loses every earlier day row and gains these."""
-    t = Inputs(spark, base_dir)
+    t = Inputs(spark, base_dir, bookings_table)
     table = _store_for(spark, base_dir, store_dir, "kpi_store")
     day = daily_kpi_rows(t.premium_bookings, t.agent_directory, t.branch_names, t.area_names, as_of,
-                         run_timestamp())
+                         run_timestamp(), deduplicated=t.deduplicated)
     replace_day(table, day, as_of)
     return table.read().where(F.col("period_key") == key_of_day(as_of))
 
 
 def incremental_refresh(spark: SparkSession, base_dir: str, as_of: date = date(2025, 6, 2),
-                        store_dir: str | None = None) -> DataFrame:
+                        store_dir: str | None = None, bookings_table: str | None = None) -> DataFrame:
     """Evening refresh: recompute the lookback month once and replace its team slices.
 
     Only the lookback month's partition is rewritten: its rows outside the replaced
     slices are carried over, then the month is committed as one part.
     """
-    t = Inputs(spark, base_dir)
+    t = Inputs(spark, base_dir, bookings_table)
     table = _store_for(spark, base_dir, store_dir, "kpi_store")
     month = lookback_month(as_of)
     fresh = _monthly(t, [month], run_timestamp())
@@ -111,15 +111,17 @@ def mart_base_rows(store: DataFrame) -> DataFrame:
 
 
 def kpi_mart_refresh(spark: SparkSession, base_dir: str, as_of: date = date(2025, 6, 15),
-                     mode: str = "full", store_dir: str | None = None) -> DataFrame:
+                     mode: str = "full", store_dir: str | None = None,
+                     bookings_table: str | None = None) -> DataFrame:
     """The nightly mart: recomputed months and day, then totals, levels and combined channel."""
-    t = Inputs(spark, base_dir)
+    t = Inputs(spark, base_dir, bookings_table)
     table = _store_for(spark, base_dir, store_dir, "kpi_store")
     ts = run_timestamp()
     months = refresh_months(as_of, mode)
     # Recomputed months and the as-of day come from one pass over the bookings.
     fresh = monthly_kpi_rows(t.premium_bookings, t.agent_roster, t.agent_history, t.agent_directory,
-                             t.branch_names, t.area_names, months, ts, day=as_of)
+                             t.branch_names, t.area_names, months, ts, day=as_of,
+                             deduplicated=t.deduplicated)
     base = mart.replace_slices(mart_base_rows(table.read()), monthly_slices(spark, months), fresh)
     table.write(rollup.derive_levels(rollup.fill_leaderless(base), ts))
     return table.read()
@@ -127,7 +129,7 @@ def kpi_mart_refresh(spark: SparkSession, base_dir: str, as_of: date = date(2025
 
 def mart_backfill_resume(spark: SparkSession, base_dir: str, as_of: date = date(2025, 6, 15),
                          first_month: int = 202301, store_dir: str | None = None,
-                         months_per_pass: int = 6) -> DataFrame:
+                         months_per_pass: int = 6, bookings_table: str | None = None) -> DataFrame:
     """Monthly KPIs backfilled and committed month by month; a restart resumes.
 
     Pending months are computed in passes of ``months_per_pass`` months (one scan of
@@ -135,7 +137,7 @@ def mart_backfill_resume(spark: SparkSession, base_dir: str, as_of: date = date(
     together. Committed months are skipped on restart; a pass stopped mid-write was
     never committed, so its months are invisible and are computed again.
     """
-    t = Inputs(spark, base_dir)
+    t = Inputs(spark, base_dir, bookings_table)
     table = CommittedTable(spark, store_dir or new_work_dir(spark, "kpi_backfill"), KPI_STORE,
                            partition_by=("period_key",), part_column="period_key")
     done = set(table.committed())

@@ -22,6 +22,9 @@ PREMIUM_BOOKINGS = T.StructType([
     T.StructField("booked_at", T.TimestampNTZType()),
 ])
 
+# Every booking once (rows unfit for the clean table included), partitioned by sale month.
+DEDUPLICATED_BOOKINGS = T.StructType(PREMIUM_BOOKINGS.fields + [T.StructField("sale_month", T.IntegerType())])
+
 AGENT_ROSTER = T.StructType([
     T.StructField("agent_id", T.LongType()),
     T.StructField("channel", T.StringType()),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kpiloom.sources.schemas import TABLES
+from kpiloom.sources.schemas import DEDUPLICATED_BOOKINGS, TABLES
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -23,13 +23,27 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 class Inputs:
-    """Lazy access to the input tables of one data folder."""
+    """Lazy access to the input tables of one data folder.
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    ``bookings_table`` names a de-duplicated bookings table (see
+    ``plans.ingest.deduplicated_bookings``) to read instead of the raw bookings; jobs
+    then skip their de-duplication shuffle and prune sale-month partitions.
+    """
+
+    def __init__(self, spark: SparkSession, base_dir: str, bookings_table: str | None = None):
         self.spark = spark
         self.base_dir = base_dir
+        self.bookings_table = bookings_table
+
+    @property
+    def deduplicated(self) -> bool:
+        return self.bookings_table is not None
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in TABLES:
             raise AttributeError(name)
+        if name == "premium_bookings" and self.bookings_table:
+            from kpiloom.sources.store import CommittedTable
+            return CommittedTable(self.spark, self.bookings_table, DEDUPLICATED_BOOKINGS,
+                                  partition_by=("sale_month",)).read()
         return read_table(self.spark, self.base_dir, name)
