@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kpiloom.operators import bookings as bk
@@ -75,9 +77,8 @@ def supervisor_ratio(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.supervisor_ratio(Inputs(spark, base_dir).agent_history)
 
 
-def new_agent_activation(spark: SparkSession, base_dir: str, first_hire=None, last_hire=None) -> DataFrame:
+def new_agent_activation(spark: SparkSession, base_dir: str, first_hire: date = date(2023, 1, 1),
+                         last_hire: date = date(2025, 6, 30)) -> DataFrame:
     """Days from hire to first positive sale for agents hired in the sales span."""
-    from datetime import date
     t = Inputs(spark, base_dir)
-    return quality.new_agent_activation(t.agent_roster, t.premium_bookings,
-                                        first_hire or date(2023, 1, 1), last_hire or date(2025, 6, 30))
+    return quality.new_agent_activation(t.agent_roster, t.premium_bookings, first_hire, last_hire)
