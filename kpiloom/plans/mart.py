@@ -129,7 +129,7 @@ def kpi_mart_refresh(spark: SparkSession, base_dir: str, as_of: date = date(2025
 
 def mart_backfill_resume(spark: SparkSession, base_dir: str, as_of: date = date(2025, 6, 15),
                          first_month: int = 202301, store_dir: str | None = None,
-                         months_per_pass: int = 6, bookings_table: str | None = None) -> DataFrame:
+                         months_per_pass: int = 12, bookings_table: str | None = None) -> DataFrame:
     """Monthly KPIs backfilled and committed month by month; a restart resumes.
 
     Pending months are computed in passes of ``months_per_pass`` months (one scan of
