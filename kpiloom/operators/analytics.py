@@ -20,10 +20,11 @@ def _sum0(c):
 
 
 def dated_bookings(bookings: DataFrame) -> DataFrame:
-    """Distinct bookings with a sale date, channel trimmed and the sale month key added."""
-    return (distinct_bookings(bookings.where(F.col("sale_date").isNotNull()))
-            .withColumn("channel", strip_spaces("channel"))
-            .withColumn("month_key", month_key(F.col("sale_date"))))
+    """Distinct bookings with a sale date: ids, trimmed channel, amounts and sale month key."""
+    rows = (bookings.where(F.col("sale_date").isNotNull())
+            .select("booking_id", "agent_id", strip_spaces("channel").alias("channel"), "sale_date",
+                    "gross_premium", "standard_premium"))
+    return distinct_bookings(rows).withColumn("month_key", month_key(F.col("sale_date")))
 
 
 def agent_monthly_production(bookings: DataFrame) -> DataFrame:
@@ -66,7 +67,8 @@ def ytd_premium_by_team(bookings: DataFrame, as_of: date) -> DataFrame:
     d = F.col("sale_date")
     cur = d.between(F.lit(cur_start), F.lit(as_of))
     pri = d.between(F.lit(prior_start), F.lit(prior_end))
-    rows = sales_bookings(bookings.where(cur | pri))
+    rows = sales_bookings(bookings.where(cur | pri),
+                          columns=(*TEAM_KEY, "sale_date", "gross_premium", "standard_premium"))
     return (rows.groupBy("channel", *TEAM_KEY)
             .agg(_sum0(F.when(cur, F.col("gross_premium"))).alias("ytd_gross"),
                  _sum0(F.when(pri, F.col("gross_premium"))).alias("prior_ytd_gross"),
@@ -100,7 +102,8 @@ def top_teams(bookings: DataFrame, month: int, top: int = 10) -> DataFrame:
 
 def channel_mix(bookings: DataFrame) -> DataFrame:
     """Per branch and month: gross premium of each sales channel and the agency share."""
-    rows = sales_bookings(bookings.where(F.col("sale_date").isNotNull()))
+    rows = sales_bookings(bookings.where(F.col("sale_date").isNotNull()),
+                          columns=("branch_id", "sale_date", "gross_premium"))
     g = F.col("gross_premium")
     out = (rows.groupBy("branch_id", month_key(F.col("sale_date")).alias("month_key"))
            .agg(_sum0(F.when(F.col("channel") == "YX", g)).alias("yx_gross"),
@@ -115,7 +118,8 @@ def dept_growth_ranking(bookings: DataFrame, month: int) -> DataFrame:
     d = F.col("sale_date")
     cur = d.between(F.lit(month_start(month)), F.lit(month_end(month)))
     pri = d.between(F.lit(month_start(prior)), F.lit(month_end(prior)))
-    rows = sales_bookings(bookings.where((cur | pri) & F.col("dept_leader_id").isNotNull()))
+    rows = sales_bookings(bookings.where((cur | pri) & F.col("dept_leader_id").isNotNull()),
+                          columns=("branch_id", "dept_leader_id", "sale_date", "gross_premium"))
     depts = (rows.groupBy("channel", "branch_id", "dept_leader_id")
              .agg(_sum0(F.when(cur, F.col("gross_premium"))).alias("current"),
                   _sum0(F.when(pri, F.col("gross_premium"))).alias("prior")))
@@ -130,7 +134,8 @@ def dept_growth_ranking(bookings: DataFrame, month: int) -> DataFrame:
 def agent_leaderboard(bookings: DataFrame, directory: DataFrame, month: int, top: int = 20) -> DataFrame:
     """The agents with the highest gross premium per channel in a month, with names."""
     rows = sales_bookings(bookings.where(F.col("sale_date").between(F.lit(month_start(month)),
-                                                                      F.lit(month_end(month)))))
+                                                                      F.lit(month_end(month)))),
+                          columns=("agent_id", "gross_premium"))
     agents = rows.groupBy("channel", "agent_id").agg(_sum0(F.col("gross_premium")).alias("gross"))
     w = Window.partitionBy("channel").orderBy(F.col("gross").desc(), F.col("agent_id").asc())
     leaders = agents.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= top)

@@ -30,9 +30,21 @@ def with_clean_channel(bookings: DataFrame) -> DataFrame:
     return bookings.withColumn("channel", strip_spaces("channel"))
 
 
-def sales_bookings(bookings: DataFrame, channels=SALES_CHANNELS) -> DataFrame:
-    """Distinct bookings of the sales channels, channel trimmed."""
-    return distinct_bookings(with_clean_channel(bookings).where(F.col("channel").isin(*channels)))
+# Columns of a booking that measures are computed from.
+BOOKING_FACTS = ("agent_id", "branch_id", "area_id", "dept_leader_id", "team_leader_id", "sale_date",
+                 "gross_premium", "standard_premium")
+
+
+def sales_bookings(bookings: DataFrame, channels=SALES_CHANNELS, columns=BOOKING_FACTS) -> DataFrame:
+    """Distinct bookings of the sales channels: booking_id, channel (trimmed) and ``columns``.
+
+    The projection comes before the de-duplication, because a ``distinct`` compares every
+    input column and Spark cannot prune columns through it: unused columns would be read
+    and shuffled.
+    """
+    rows = (bookings.select("booking_id", strip_spaces("channel").alias("channel"), *columns)
+            .where(F.col("channel").isin(*channels)))
+    return distinct_bookings(rows)
 
 
 def invalid_reason() -> Column:

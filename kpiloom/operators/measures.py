@@ -117,13 +117,18 @@ def booking_team_measures(tagged: DataFrame, lo=PREMIUM_BAND_LOWER, hi=BAND_UPPE
             .select("channel", "period_key", *TEAM_KEY, F.array(*measures).alias("measures")))
 
 
+def _channel_bookings(bookings: DataFrame, channel: str, start, end) -> DataFrame:
+    """Distinct bookings of one channel and date range, projected to the measure columns."""
+    rows = (bookings.where(F.col("sale_date").between(F.lit(start), F.lit(end)))
+            .where(strip_spaces("channel") == channel)
+            .select("booking_id", "agent_id", *TEAM_KEY, "gross_premium", "standard_premium"))
+    return distinct_bookings(rows).withColumn("channel", F.lit(channel))
+
+
 def team_premium(bookings: DataFrame, channel: str, start, end, lo=PREMIUM_BAND_LOWER,
                  hi=BAND_UPPER) -> DataFrame:
     """Gross and standard premium per team over in-band agents, for one channel and range."""
-    rows = (distinct_bookings(bookings
-                              .where(F.col("sale_date").between(F.lit(start), F.lit(end)))
-                              .where(strip_spaces("channel") == channel))
-            .withColumn("channel", F.lit(channel)))
+    rows = _channel_bookings(bookings, channel, start, end)
     agents = agent_production(rows, ["channel", *TEAM_KEY])
     ok = in_band(F.col("agent_standard"), lo, hi)
     return (agents.groupBy("channel", *TEAM_KEY)
@@ -135,10 +140,7 @@ def team_premium(bookings: DataFrame, channel: str, start, end, lo=PREMIUM_BAND_
 def producer_bands(bookings: DataFrame, channel: str, start, end,
                    bands: tuple[ProducerBand, ...] = PRODUCER_BANDS, hi=BAND_UPPER) -> DataFrame:
     """Per team, agents whose period standard premium reaches each band's lower bound."""
-    rows = (distinct_bookings(bookings
-                              .where(F.col("sale_date").between(F.lit(start), F.lit(end)))
-                              .where(strip_spaces("channel") == channel))
-            .withColumn("channel", F.lit(channel)))
+    rows = _channel_bookings(bookings, channel, start, end)
     agents = agent_production(rows, ["channel", *TEAM_KEY])
     s = F.col("agent_standard")
     return (agents.groupBy("channel", *TEAM_KEY)

@@ -39,7 +39,7 @@ def directory_conflicts(directory: DataFrame, bookings: DataFrame, roster: DataF
 
 def leaderless_units(bookings: DataFrame, directory: DataFrame) -> DataFrame:
     """Team keys whose department or team shows no leader name, with reason and bookings."""
-    teams = (sales_bookings(bookings).groupBy("channel", *TEAM_KEY)
+    teams = (sales_bookings(bookings, columns=TEAM_KEY).groupBy("channel", *TEAM_KEY)
              .agg(F.count(F.lit(1)).alias("bookings")))
     named = directory.where(F.col("agent_name").isNotNull()).select("agent_id").distinct()
     d = named.select(F.col("agent_id").alias("dept_leader_id"), F.lit(True).alias("_d"))

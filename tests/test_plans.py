@@ -58,3 +58,13 @@ def test_nightly_refresh_scans_bookings_once(spark, scratch):
 def test_orphan_check_never_joins_bookings_with_the_roster(spark):
     plan = plan_of(quality.orphan_bookings(spark, data_dir("sf0.001")))
     assert "LeftAnti" in plan
+
+
+def test_deduplicating_jobs_read_only_the_columns_they_use(spark):
+    from kpiloom.plans import analytics
+    base = data_dir("sf0.001")
+    for df in (analytics.channel_mix(spark, base), analytics.band_distribution(spark, base),
+               analytics.agent_leaderboard(spark, base), kpis.team_premium(spark, base),
+               quality.leaderless_units(spark, base)):
+        schemas = [l for l in plan_of(df).splitlines() if l.startswith("ReadSchema") and "booking_id" in l]
+        assert schemas and all("policy_no" not in s and "booked_at" not in s for s in schemas)
