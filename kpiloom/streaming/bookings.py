@@ -121,9 +121,9 @@ def late_alerts(stream: DataFrame, days: int = 2) -> DataFrame:
     booked_day = F.to_date("booked_at")
     return (stream.where(F.col("sale_date").isNotNull())
             .where(booked_day > bk.refresh_cutoff(F.col("sale_date"), days))
-            .dropDuplicates(["booking_id"])
             .select("booking_id", "agent_id", "sale_date", "booked_at",
-                    F.datediff(booked_day, F.col("sale_date")).alias("lag_days"), "gross_premium"))
+                    F.datediff(booked_day, F.col("sale_date")).alias("lag_days"), "gross_premium")
+            .dropDuplicates(["booking_id"]))
 
 
 def streaming_late_booking_alerts(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
