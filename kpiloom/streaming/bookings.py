@@ -1,10 +1,10 @@
 """Streaming jobs over arriving premium bookings.
 
 Re-sent copies of a booking can arrive at any distance, so "count once" needs every
-booking id seen so far. Two forms are used: Spark's streaming de-duplication state
-(checkpointed with the query) where only totals are kept, and a booking ledger, a
-committed table partitioned by sale month, that a batch anti-joins against only in
-the months it touches, where the clean rows themselves are the product.
+booking id seen so far. Instead of streaming state that would hold every id forever,
+the ids live in ledgers: committed Parquet tables partitioned by sale month, which a
+micro-batch anti-joins only in the months it touches. Sinks are idempotent per batch
+id, so a restarted query neither loses nor double-counts a booking.
 """
 
 from __future__ import annotations
@@ -23,10 +23,10 @@ from kpiloom.plans.ingest import CLEAN_BOOKINGS, QUARANTINED_BOOKINGS
 from kpiloom.plans.kpis import daily_kpi_rows
 from kpiloom.plans.mart import open_store, replace_day
 from kpiloom.session import new_work_dir, run_timestamp
-from kpiloom.sources.schemas import MEASURE, PREMIUM_BOOKINGS, TEAM_KEY
+from kpiloom.sources.schemas import MEASURE, MONEY, PREMIUM_BOOKINGS, TEAM_KEY
 from kpiloom.sources.store import CommittedTable
 from kpiloom.sources.tables import Inputs, table_path
-from kpiloom.streaming.sinks import UpsertLog, batch_part, file_stream, run_available
+from kpiloom.streaming.sinks import KeyedLedger, UpsertLog, batch_part, file_stream, run_available
 
 TEAM_MONTH_TOTALS = T.StructType([
     T.StructField("channel", T.StringType()),
@@ -49,26 +49,59 @@ def booking_stream(spark: SparkSession, base_dir: str, max_files: int | None = N
 
 # Team totals -----------------------------------------------------------------------
 
-def team_month_totals(stream: DataFrame) -> DataFrame:
-    """Running premium totals per channel, team and sale month, each booking id once."""
-    rows = (stream.where(F.col("sale_date").isNotNull())
+# A sales booking reduced to what team totals need, with its sale month.
+TEAM_BOOKING = T.StructType([
+    T.StructField("booking_id", T.LongType()),
+    T.StructField("channel", T.StringType()),
+    T.StructField("branch_id", T.IntegerType()),
+    T.StructField("area_id", T.IntegerType()),
+    T.StructField("dept_leader_id", T.LongType()),
+    T.StructField("team_leader_id", T.LongType()),
+    T.StructField("gross_premium", MONEY),
+    T.StructField("standard_premium", MONEY),
+    T.StructField("month_key", T.IntegerType()),
+])
+TOTALS_KEY = ("channel", *TEAM_KEY, "month_key")
+
+
+def team_bookings(stream: DataFrame) -> DataFrame:
+    """Sales-channel bookings with a sale date, projected for team totals."""
+    return (stream.where(F.col("sale_date").isNotNull())
             .select("booking_id", strip_spaces("channel").alias("channel"), *TEAM_KEY,
-                    month_key(F.col("sale_date")).alias("month_key"), "gross_premium", "standard_premium")
-            .where(F.col("channel").isin(*SALES_CHANNELS))
-            .dropDuplicates(["booking_id"]))
-    return (rows.groupBy("channel", *TEAM_KEY, "month_key")
-            .agg(F.sum("gross_premium").alias("g"), F.sum("standard_premium").alias("s"),
-                 F.count(F.lit(1)).alias("bookings"))
-            .select("channel", *TEAM_KEY, "month_key",
-                    F.coalesce("g", F.lit(0)).cast(MEASURE).alias("gross_premium"),
-                    F.coalesce("s", F.lit(0)).cast(MEASURE).alias("standard_premium"), "bookings"))
+                    "gross_premium", "standard_premium", month_key(F.col("sale_date")).alias("month_key"))
+            .where(F.col("channel").isin(*SALES_CHANNELS)))
+
+
+def add_to_totals(current: DataFrame, new_bookings: DataFrame) -> DataFrame:
+    """Totals of the keys the new bookings touch: their current totals plus the new amounts."""
+    delta = (new_bookings.groupBy(*TOTALS_KEY)
+             .agg(F.sum("gross_premium").alias("gross_premium"), F.sum("standard_premium").alias("standard_premium"),
+                  F.count(F.lit(1)).alias("bookings")))
+    touched = current.join(delta.select(*[F.col(k).alias(f"_{k}") for k in TOTALS_KEY]),
+                           [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in TOTALS_KEY], "left_semi")
+    return (touched.unionByName(delta, allowMissingColumns=True)
+            .groupBy(*TOTALS_KEY)
+            .agg(F.coalesce(F.sum("gross_premium"), F.lit(0)).cast(MEASURE).alias("gross_premium"),
+                 F.coalesce(F.sum("standard_premium"), F.lit(0)).cast(MEASURE).alias("standard_premium"),
+                 F.sum("bookings").alias("bookings")))
 
 
 def run_team_totals(spark: SparkSession, stream: DataFrame, out_dir: str) -> DataFrame:
-    """Upsert changed team totals per micro-batch; returns the current result table."""
-    result = UpsertLog(spark, f"{out_dir}/totals", TEAM_MONTH_TOTALS, ("channel", *TEAM_KEY, "month_key"))
-    run_available(team_month_totals(stream), f"{out_dir}/_checkpoint", "update", result.write_batch)
-    return result.read()
+    """Keep team totals current per micro-batch; returns the result table.
+
+    Each batch's bookings are merged into a booking ledger (new booking ids only, however
+    late their copies come), and the new bookings' amounts are added to the totals of the
+    keys they touch, which are upserted. Both steps are idempotent per batch id.
+    """
+    ledger = KeyedLedger(spark, f"{out_dir}/ledger", TEAM_BOOKING, month="month_key")
+    totals = UpsertLog(spark, f"{out_dir}/totals", TEAM_MONTH_TOTALS, TOTALS_KEY)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        fresh = ledger.merge(team_bookings(batch), batch_id)
+        totals.write_batch(add_to_totals(totals.read(), fresh), batch_id)
+
+    run_available(stream, f"{out_dir}/_checkpoint", "append", update)
+    return totals.read()
 
 
 def streaming_team_premium(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -116,22 +149,39 @@ def streaming_booking_upsert(spark: SparkSession, base_dir: str, out_dir: str |
 
 # Late-booking alerts ---------------------------------------------------------------
 
-def late_alerts(stream: DataFrame, days: int = 2) -> DataFrame:
-    """One alert per booking recorded after its sale month's last evening refresh."""
+LATE_ALERT = T.StructType([
+    T.StructField("booking_id", T.LongType()),
+    T.StructField("agent_id", T.LongType()),
+    T.StructField("sale_date", T.DateType()),
+    T.StructField("booked_at", T.TimestampNTZType()),
+    T.StructField("lag_days", T.IntegerType()),
+    T.StructField("gross_premium", MONEY),
+    T.StructField("sale_month", T.IntegerType()),
+])
+
+
+def late_alerts(rows: DataFrame, days: int = 2) -> DataFrame:
+    """Alert rows for bookings recorded after their sale month's last evening refresh."""
     booked_day = F.to_date("booked_at")
-    return (stream.where(F.col("sale_date").isNotNull())
+    return (rows.where(F.col("sale_date").isNotNull())
             .where(booked_day > bk.refresh_cutoff(F.col("sale_date"), days))
             .select("booking_id", "agent_id", "sale_date", "booked_at",
-                    F.datediff(booked_day, F.col("sale_date")).alias("lag_days"), "gross_premium")
-            .dropDuplicates(["booking_id"]))
+                    F.datediff(booked_day, F.col("sale_date")).alias("lag_days"), "gross_premium",
+                    month_key(F.col("sale_date")).alias("sale_month")))
+
+
+def run_late_alerts(spark: SparkSession, stream: DataFrame, out_dir: str) -> DataFrame:
+    """Append one alert per late booking to the alert table; a replayed batch adds nothing new."""
+    alerts = KeyedLedger(spark, f"{out_dir}/alerts", LATE_ALERT)
+    run_available(stream, f"{out_dir}/_checkpoint", "append",
+                  lambda batch, batch_id: alerts.merge(late_alerts(batch), batch_id))
+    return alerts.read().drop("sale_month")
 
 
 def streaming_late_booking_alerts(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Append late-booking alerts to an alert table, exactly once per booking."""
+    """Raise one alert per booking that arrives after its month was last recomputed."""
     out = out_dir or new_work_dir(spark, "streaming_late_booking_alerts")
-    run_available(late_alerts(booking_stream(spark, base_dir)), f"{out}/_checkpoint", "append",
-                  path=f"{out}/alerts")
-    return spark.read.parquet(f"{out}/alerts")
+    return run_late_alerts(spark, booking_stream(spark, base_dir), out)
 
 
 # Intraday KPIs ---------------------------------------------------------------------

@@ -66,11 +66,9 @@ def test_booking_upsert_stream(spark, base, scratch):
 
 
 def test_late_alerts_stream(spark, base, scratch):
-    def run(stream, out):
-        from kpiloom.streaming.sinks import run_available
-        run_available(sb.late_alerts(stream), f"{out}/_checkpoint", "append", path=f"{out}/alerts")
-        return spark.read.parquet(f"{out}/alerts")
-    out = two_phase(spark, base, "premium_bookings", PREMIUM_BOOKINGS, scratch, run)
+    out = two_phase(spark, base, "premium_bookings", PREMIUM_BOOKINGS, scratch,
+                    lambda s, o: sb.run_late_alerts(spark, s, o))
+    assert out.count() == out.select("booking_id").distinct().count()
     assert_same_rows(out, duck(base), reference_sql()["streaming_late_booking_alerts"])
 
 
