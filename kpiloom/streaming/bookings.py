@@ -113,25 +113,22 @@ def streaming_team_premium(spark: SparkSession, base_dir: str, out_dir: str | No
 # Booking ledger --------------------------------------------------------------------
 
 class BookingLedger:
-    """Clean bookings keyed by booking id, merged batch by batch (insert if new)."""
+    """Clean bookings keyed by booking id, merged batch by batch (insert if new).
+
+    Rows that cannot be placed in a period or summed go to a quarantine table instead.
+    """
 
     def __init__(self, spark: SparkSession, out_dir: str):
-        self.spark = spark
-        self.clean = CommittedTable(spark, f"{out_dir}/bookings", CLEAN_BOOKINGS, partition_by=("sale_month",))
+        self.clean = KeyedLedger(spark, f"{out_dir}/bookings", CLEAN_BOOKINGS)
         self.quarantine = CommittedTable(spark, f"{out_dir}/quarantine", QUARANTINED_BOOKINGS)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        part = batch_part(batch_id)
         batch = batch.persist()
         try:
             clean, bad = bk.split_valid(batch)
-            if part not in self.quarantine.committed():
-                self.quarantine.write(bad, part=part)
-            if part not in self.clean.committed():
-                clean = clean.withColumn("sale_month", month_key(F.col("sale_date")))
-                months = [r[0] for r in clean.select("sale_month").distinct().collect()]
-                known = self.clean.read().where(F.col("sale_month").isin(months)).select("booking_id")
-                self.clean.write(clean.join(known, "booking_id", "left_anti"), part=part)
+            if batch_part(batch_id) not in self.quarantine.committed():
+                self.quarantine.write(bad, part=batch_part(batch_id))
+            self.clean.merge(clean.withColumn("sale_month", month_key(F.col("sale_date"))), batch_id)
         finally:
             batch.unpersist()
 
