@@ -137,6 +137,26 @@ class CommittedTable:
             out = out.unionByName(f)
         return out.select(*[f.name for f in self.schema.fields])
 
+    def compact_singles(self, threshold: int) -> bool:
+        """Merge folders holding one part each into one folder once there are ``threshold``.
+
+        The merged folder is committed under all their part names, so readers see the same
+        rows from fewer folders and a part's name stays recognisable. Folders merged before
+        are left alone, so each compaction costs only the rows of the folders it merges.
+        """
+        by_path: dict[str, list[str]] = {}
+        for part, path in self.committed().items():
+            by_path.setdefault(path, []).append(part)
+        singles = sorted(p for p, parts in by_path.items() if len(parts) == 1 and parts[0] != WHOLE)
+        if len(singles) < threshold:
+            return False
+        frames = [self.spark.read.schema(self.schema).parquet(p) for p in singles]
+        rows = frames[0]
+        for f in frames[1:]:
+            rows = rows.unionByName(f)
+        self.write_parts(rows, [by_path[p][0] for p in singles])
+        return True
+
     def adopt(self, path: str, part: str = WHOLE) -> None:
         """Commit an existing Parquet folder or file as the content of ``part``, without copying.
 

@@ -66,37 +66,41 @@ class KeyedLedger:
     """Rows keyed by an id, each id kept once, in a table partitioned by a month column.
 
     A micro-batch's rows are anti-joined with the ledger only in the months the batch
-    touches (a partition-pruned read), and the new rows are committed as the batch's part.
-    The ledger replaces unbounded de-duplication state: it is plain Parquet that grows
-    with the data, and a replayed batch gets back exactly the rows it committed before.
+    touches (a partition-pruned read), and the new rows are committed as the batch's part,
+    tagged with the batch id. The ledger replaces unbounded de-duplication state: it is
+    plain Parquet that grows with the data, and a replayed batch gets back exactly the
+    rows it committed before. Every ``compact_every`` batches the single-batch folders are
+    merged into one, so reads do not slow down with the number of batches.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType, key: str = "booking_id",
-                 month: str = "sale_month"):
+                 month: str = "sale_month", compact_every: int = 50):
         self.spark = spark
-        self.schema = schema
         self.key = key
         self.month = month
-        self.table = CommittedTable(spark, root, schema, partition_by=(month,))
+        self.compact_every = compact_every
+        self.table = CommittedTable(spark, root, T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())]),
+                                    partition_by=(month,))
 
     def merge(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Commit the rows whose key is new; returns them (the same rows when replayed)."""
         part = batch_part(batch_id)
-        committed = self.table.committed()
-        if part not in committed:
+        if part not in self.table.committed():
             rows = rows.persist()
             try:
                 months = [r[0] for r in rows.select(self.month).distinct().collect()]
                 known = self.table.read().where(F.col(self.month).isin(months)).select(self.key)
                 fresh = rows.dropDuplicates([self.key]).join(known, self.key, "left_anti")
-                self.table.write(fresh, part=part)
+                self.table.write(fresh.withColumn("batch_id", F.lit(batch_id).cast("bigint")), part=part)
             finally:
                 rows.unpersist()
-            committed = self.table.committed()
-        return self.spark.read.schema(self.schema).parquet(committed[part])
+            self.table.compact_singles(self.compact_every)
+        folder = self.table.committed()[part]
+        return (self.spark.read.schema(self.table.schema).parquet(folder)
+                .where(F.col("batch_id") == batch_id).drop("batch_id"))
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read().drop("batch_id")
 
 
 def run_available(stream: DataFrame, checkpoint: str, output_mode: str = "update",

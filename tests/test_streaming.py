@@ -91,3 +91,18 @@ def test_upsert_log_compaction_keeps_latest_rows(spark, scratch):
     log.write_batch(spark.createDataFrame([("a", 99)], schema), 4)  # a replayed batch changes nothing
     assert sorted(map(tuple, log.read().collect()), key=str) == sorted([("a", 3), ("b", 2), (None, 5)], key=str)
     assert len(log.table.committed()) < 5
+
+
+def test_keyed_ledger_compaction_and_replay(spark, scratch):
+    from pyspark.sql import types as T
+    from kpiloom.streaming.sinks import KeyedLedger
+    schema = T.StructType([T.StructField("booking_id", T.LongType()), T.StructField("sale_month", T.IntegerType())])
+    ledger = KeyedLedger(spark, scratch, schema, compact_every=3)
+    batches = [[(1, 201501), (2, 201502)], [(2, 201502), (3, 201501)], [(1, 201501)], [(4, 201503)], [(3, 201501), (5, 201502)]]
+    fresh = [sorted(r.booking_id for r in ledger.merge(spark.createDataFrame(b, schema), i).collect())
+             for i, b in enumerate(batches)]
+    assert fresh == [[1, 2], [3], [], [4], [5]]
+    assert sorted(r.booking_id for r in ledger.read().collect()) == [1, 2, 3, 4, 5]
+    # Single-batch folders were merged, and a replayed batch still gets exactly its own rows.
+    assert len(set(ledger.table.committed().values())) < len(batches)
+    assert sorted(r.booking_id for r in ledger.merge(spark.createDataFrame(batches[1], schema), 1).collect()) == [3]
