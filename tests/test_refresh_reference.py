@@ -6,6 +6,7 @@ from datetime import date
 
 import duckdb
 import pyarrow as pa
+import pytest
 
 from kpiloom.config import BOOKING_KPIS, HEADCOUNT_KPI
 from kpiloom.plans import mart
@@ -24,23 +25,33 @@ def in_slices(months: str) -> str:
             " OR (channel = 'YX' AND kpi = 'supervisors'))")
 
 
-def test_nightly_refresh_matches_composed_sql(spark, scratch):
+@pytest.mark.parametrize("mode,as_of,months", [
+    ("full", date(2025, 6, 15), "202501, 202502, 202503, 202504, 202505, 202506"),
+    ("lookback", date(2025, 6, 1), "202505"),
+])
+def test_nightly_refresh_matches_composed_sql(spark, scratch, mode, as_of, months):
     base = data_dir("sf0.001")
     con = duck(base)
-    months = "202501, 202502, 202503, 202504, 202505, 202506"
     kept = con.sql(f"""SELECT {COLS} FROM kpi_store
                        WHERE channel IN ('YX', 'SZ') AND level = 'team' AND branch_name IS DISTINCT FROM 'TOTAL'
                          AND length(CAST(abs(period_key) AS VARCHAR)) = 6 AND NOT ({in_slices(months)})""").to_arrow_table()
-    fresh = con.sql(f"SELECT {COLS} FROM ({SQL['monthly_kpis']})").to_arrow_table()
-    day = con.sql(f"SELECT {COLS} FROM ({SQL['daily_kpis']})").to_arrow_table()
+    fresh = con.sql(f"SELECT {COLS} FROM ({SQL['monthly_kpis']}) WHERE period_key IN ({months})").to_arrow_table()
+    day_sql = SQL["daily_kpis"].replace("2025-06-15", as_of.isoformat()).replace("2024-06-15", as_of.replace(year=2024).isoformat())
+    day_sql = day_sql.replace("20250615", as_of.strftime("%Y%m%d"))
+    day = con.sql(f"SELECT {COLS} FROM ({day_sql})").to_arrow_table()
     rows = pa.concat_tables([t.cast(kept.schema) for t in (kept, fresh, day)])
     derived = duckdb.connect()
     derived.register("base_rows", rows)
     derived.execute(f"CREATE VIEW kpi_store AS SELECT {COLS}, NULL::TIMESTAMP AS processed_at FROM base_rows")
-    out = mart.kpi_mart_refresh(spark, base, as_of=date(2025, 6, 15), store_dir=scratch)
+    out = mart.kpi_mart_refresh(spark, base, as_of=as_of, mode=mode, store_dir=scratch)
     assert_same_rows(out, derived, SQL["kpi_mart_derive"])
 
 
+def test_unknown_mode_is_refused(spark, scratch):
+    with pytest.raises(ValueError):
+        mart.kpi_mart_refresh(spark, data_dir("sf0.001"), mode="weekly", store_dir=scratch)
+
+
 def test_evening_refresh_matches_composed_sql(spark, scratch):
     base = data_dir("sf0.001")
     con = duck(base)
