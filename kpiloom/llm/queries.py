@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiloom.llm import (archives, lexicon, line_frequency, packing, quality_model, simhash, toxicity,
-                         weighted_samples)
+from kpiloom.llm import (archives, lexicon, line_frequency, packing, quality_model, simhash, suffix_index,
+                         toxicity, weighted_samples)
 from kpiloom.sources.tables import table_path
 
 
@@ -66,6 +66,12 @@ def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     return _judged(toxicity.score(docs, model), held_out)
 
 
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document without the passages of 200 bytes that occur more than once in the corpus."""
+    found = suffix_index.deduplicate(_table(spark, base_dir, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def weighted_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fingerprints of all documents and of edited versions of them, and how alike they are."""
     return weighted_samples.with_edits(_table(spark, base_dir, "documents"))
