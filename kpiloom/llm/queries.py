@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiloom.llm import (archives, lexicon, line_frequency, packing, quality_model, simhash, suffix_index,
-                         toxicity, weighted_samples)
+from kpiloom.llm import (archives, lexicon, line_frequency, packing, privacy, quality_model, simhash,
+                         suffix_index, toxicity, weighted_samples)
 from kpiloom.sources.tables import table_path
 
 
@@ -33,6 +33,12 @@ def _judged(scores: DataFrame, held_out: Column) -> DataFrame:
                          (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 
+def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Personal data found in every document: counts, a digest of the pattern matches, and all spans."""
+    return privacy.annotate(_table(spark, base_dir, "documents")).select(
+        "doc_id", "n_email", "n_ip", "n_card", "n_phone", F.sha2("base_spans", 256).alias("base_sha256"), "spans")
+
+
 def near_duplicate_components(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents whose SimHash fingerprints differ in two bits or fewer."""
     found = simhash.near_duplicates(_table(spark, base_dir, "documents"), shingle=3, distance=2)
