@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from kpiloom.llm.textbytes import chunks
 
 KINDS = ("email", "ip", "card", "phone", "secret")
-LONGEST = 6
+LONGEST = 7
 Span = tuple[int, int, str]
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -89,7 +89,7 @@ _CUE = re.compile(r"(?i)(pass(word|wd)?|pwd|token|secret|api.?key|key)\W*$")
 _PHONE_CUE = re.compile(r"(?i)(tel|phone|call|fax|mobile)\W*$")
 _OUTER = " .,;:!?\"'()[]{}<>"
 _SHAPES = [re.compile(p) for p in (
-    r"[\w.%+-]+ ?(@|[(\[ ]at[)\] ]) ?[\w-]+( ?(\.|[(\[ ]dot[)\] ]) ?[\w-]+)+",  # an address, maybe spelled out
+    r"[\w.%+-]+ ?(@|[(\[ ]at[)\] ]) ?[\w-]+((\.| \. |[(\[ ]dot[)\] ]) ?[\w-]+)+",  # an address, maybe spelled out
     r"[0-9]{1,3}( ?[.] ?[0-9]{1,3}){3}",  # four small numbers
     r"\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}",  # a national phone number
     r"(\+|00)[0-9][0-9 ().-]{7,20}[0-9]",  # an international one
@@ -201,6 +201,8 @@ def examples(n: int, seed: int = 3) -> list[tuple[str, list[Span]]]:
             if r.random() < 0.5:
                 kind = r.choice(KINDS)
                 value = made[kind]()
+                if kind == "secret" and r.random() < 0.3:
+                    text += r.choice(["key ", "token ", "password: "])
                 spans.append((len(text), len(text) + len(value), kind))
             else:
                 value = r.choice(plain)()
@@ -213,7 +215,7 @@ _WORD = re.compile(r"\S+")
 
 
 @lru_cache(1)
-def train(n: int = 700, epochs: int = 6, rate: float = 0.3) -> np.ndarray:
+def train(n: int = 700, epochs: int = 8, rate: float = 1.0) -> np.ndarray:
     """Feature weights per type, from ``n`` invented examples."""
     weights, squares = np.zeros((N_FEATURES, len(KINDS))), np.full((N_FEATURES, len(KINDS)), 1e-3)
     ready = []

@@ -135,3 +135,12 @@ def score(docs: DataFrame, model: QualityModel) -> DataFrame:
                 [batch.column("doc_id"), pa.array(model.scores(batch.column("text")))], ["doc_id", "score"])
 
     return docs.select("doc_id", "text").mapInArrow(scored, "doc_id long, score double")
+
+
+def select(docs: DataFrame, model: QualityModel, least: float) -> DataFrame:
+    """The documents that score at least ``least``, with all their columns."""
+    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches):
+            yield batch.filter(pa.array(model.scores(batch.column("text")) >= least))
+
+    return docs.mapInArrow(chosen, docs.schema)

@@ -148,29 +148,41 @@ class SuffixIndex:
         self.levels.append((size, new, path))
         return self.repeated[-1]
 
-    def repeats(self, docs: DataFrame) -> DataFrame:
+    def repeats(self, docs: DataFrame, keep_first: bool = False) -> DataFrame:
         """For every indexed document with repeated passages: doc, and the passages as runs
-        (an array of start and n) over all batches so far. ``docs`` has the texts of all of them."""
+        (an array of start and n) over all batches so far. ``docs`` has the texts of all of them.
+        With ``keep_first`` the first occurrence of every passage, by doc and place, is left out."""
         keys = self.repeated[0]
         for more in self.repeated[1:]:
             keys = keys.unionByName(more)
         if len(self.repeated) > 1:
             keys = keys.groupBy("key").agg(F.max("differ").alias("differ"))
         hits = saved(self.entries().join(saved(keys, "repeated-keys"), "key"), "repeats")
-        whole = hits.where("not differ").select("doc", "start", "n")
-        same = saved(hits.where("differ").groupBy("key", "spanned").agg(
-            F.count("*").alias("runs"), F.min(F.struct("doc", "start", "n")).alias("one")), "spans")
-        mixed = hits.where("differ").join(same.where("runs > 1").select("key", "spanned"), ["key", "spanned"])
+        place = F.struct("doc", "start", "n")
+        whole, mixed = hits.where("not differ"), hits.where("differ")
+        same = saved(mixed.groupBy("key", "spanned").agg(F.count("*").alias("runs"), F.min(place).alias("one")), "spans")
+        if keep_first:
+            firsts = whole.groupBy("key").agg(F.min(place).alias("one"))
+            whole = whole.join(firsts.select("key", "one.*"), ["key", "doc", "start"], "left_anti")
+            mixed = mixed.join(same.select("key", "one.*"), ["key", "doc", "start"], "left_anti")
+        else:
+            mixed = mixed.join(same.where("runs > 1").select("key", "spanned"), ["key", "spanned"])
         wanted = (same.select("key", "runs", "one.*").groupBy("doc")
                   .agg(F.collect_list(F.struct("key", "runs", "start", "n")).alias("wanted")))
         spans = saved(docs.join(wanted, "doc").select("doc", "text", "wanted")
                       .mapInArrow(_cut_out(self.length), "doc long, key long, runs long, start int, bytes binary"), "spans")
-        passages = spans.mapInArrow(_passages(self.length), "passage long, runs long")
-        common = saved(passages.groupBy("passage").agg(F.sum("runs").alias("runs")).where("runs > 1")
-                       .select("passage"), "passages")
-        lone = (spans.where("runs = 1").mapInArrow(_places(self.length), "passage long, doc long, start int")
-                .join(common, "passage").select("doc", "start", F.lit(1).alias("n")))
-        found = whole.unionByName(mixed.select("doc", "start", "n")).unionByName(lone)
+        places = "passage long, doc long, start int"
+        if keep_first:
+            passages = spans.mapInArrow(_places(self.length), places)
+            first = saved(passages.groupBy("passage").agg(F.count("*").alias("n"), F.min(F.struct("doc", "start")).alias("first"))
+                          .where("n > 1").drop("n"), "passages")
+            lone = passages.join(first, "passage").where(F.struct("doc", "start") != F.col("first"))
+        else:
+            common = saved(spans.mapInArrow(_passages(self.length), "passage long, runs long").groupBy("passage")
+                           .agg(F.sum("runs").alias("runs")).where("runs > 1").select("passage"), "passages")
+            lone = spans.where("runs = 1").mapInArrow(_places(self.length), places).join(common, "passage")
+        found = (whole.select("doc", "start", "n").unionByName(mixed.select("doc", "start", "n"))
+                 .unionByName(lone.select("doc", "start", F.lit(1).alias("n"))))
         return found.groupBy("doc").agg(F.collect_list(F.struct("start", "n")).alias("repeats"))
 
 
@@ -232,9 +244,10 @@ def _removed(size: int, repeats: list[dict] | None, length: int) -> np.ndarray:
     return np.flatnonzero(covered[1:] != covered[:-1])
 
 
-def deduplicate(docs: DataFrame, length: int = 200, batches: int = 2) -> DataFrame:
+def deduplicate(docs: DataFrame, length: int = 200, batches: int = 2, keep_first: bool = False) -> DataFrame:
     """The documents (all their columns) with ``kept`` (the remaining bytes), ``n_bytes``, ``n_removed``
-    and ``n_spans``. Every byte that a repeated passage of ``length`` bytes covers is removed.
+    and ``n_spans``. Every byte that a repeated passage of ``length`` bytes covers is removed; with
+    ``keep_first`` one occurrence of each passage stays.
 
     The documents are indexed in as many batches as asked for; the result does not depend on them.
     """
@@ -243,7 +256,7 @@ def deduplicate(docs: DataFrame, length: int = 200, batches: int = 2) -> DataFra
     index = SuffixIndex(docs.sparkSession, length)
     for i in range(batches):
         index.add(named.where(F.pmod("doc", F.lit(batches)) == i))
-    repeats = saved(index.repeats(named.select("doc", "text")), "repeats")
+    repeats = saved(index.repeats(named.select("doc", "text"), keep_first), "repeats")
     for _, _, path in index.levels:
         discard(docs.sparkSession, path)
     joined = named.join(repeats, "doc", "left").drop("doc")
