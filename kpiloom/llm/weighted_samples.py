@@ -8,8 +8,7 @@ samples estimates it. The winning value itself names the winner, as it depends o
 sample and the weight's step.
 
 All of it is DataFrame expressions: the words of a text are sorted and counted inside its row, then
-exploded and reduced to one minimum per sample, before any shuffle. Gamma variates come from a table of
-quantiles.
+exploded and reduced to one minimum per sample, before any shuffle.
 
 Defined results: null and empty texts have no words; they equal each other (likeness 1) and nothing
 else. Rows repeated with the same id and text are one document in the order of documents, and each
@@ -18,9 +17,6 @@ gets its result. Texts are read whole.
 
 from __future__ import annotations
 
-import math
-from functools import lru_cache
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,27 +24,15 @@ from kpiloom.llm.line_frequency import words
 from kpiloom.llm.shared import saved
 
 SAMPLES = 32
-QUANTILES = 4096
 NO_WORDS = 1e9
 KEY = ["doc_id", "text_key"]
 
 
-@lru_cache(1)
-def gamma_quantiles() -> tuple[float, ...]:
-    """Quantiles of the gamma distribution of shape 2 and scale 1, at the middles of equal steps."""
-    out, x = [], 0.0
-    for i in range(QUANTILES):
-        share = (i + 0.5) / QUANTILES
-        low, high = x, 20.0
-        for _ in range(50):
-            x = (low + high) / 2
-            low, high = (x, high) if 1 - (1 + x) * math.exp(-x) < share else (low, x)
-        out.append(x)
-    return tuple(out)
-
-
-def _table(values: list[float]) -> Column:
-    return F.split(F.lit(",".join(map(repr, values))), ",").cast("array<double>")
+def _gamma(draw: Column, at: int) -> Column:
+    """A gamma variate of shape 2 and scale 1 from 24 bits of a hash: minus the logarithm of the
+    product of two uniform ones."""
+    parts = [F.shiftrightunsigned(draw, at + 12 * i).bitwiseAND(F.lit(4095)).cast("double") + 0.5 for i in (0, 1)]
+    return -F.log(parts[0] * parts[1] * F.lit(2.0 ** -24))
 
 
 def signatures(texts: DataFrame, keys: list[str]) -> DataFrame:
@@ -62,14 +46,11 @@ def signatures(texts: DataFrame, keys: list[str]) -> DataFrame:
     counted = runs.select(*keys, F.explode_outer(F.transform(begin, lambda at, j: F.struct(
         F.get(own, at).alias("word"), (F.coalesce(F.get(begin, j + 1), F.size(own)) - at).alias("n")))).alias("w"))
     rows = counted.select(*keys, F.col("w.word").alias("word"), F.log(F.col("w.n").cast("double")).alias("weight"))
-    quantiles = gamma_quantiles()
-    scale, height = _table(list(quantiles)), _table([math.log(q) for q in quantiles])
     least = []
     for k in range(SAMPLES):
         draw = F.xxhash64("word", F.lit(k))
-        r = F.get(scale, draw.bitwiseAND(F.lit(QUANTILES - 1)).cast("int"))
-        c = F.get(height, F.shiftrightunsigned(draw, 12).bitwiseAND(F.lit(QUANTILES - 1)).cast("int"))
-        beta = F.shiftrightunsigned(draw, 24).cast("double") / float(1 << 40)
+        r, c = _gamma(draw, 0), F.log(_gamma(draw, 24))
+        beta = F.shiftrightunsigned(draw, 48).cast("double") * F.lit(2.0 ** -16)
         least.append(F.min(c - r * (F.floor(F.col("weight") / r + beta) - beta + 1)).alias(f"s{k}"))
     return rows.groupBy(*keys).agg(*least).select(
         *keys, F.array(*[F.coalesce(f"s{k}", F.lit(NO_WORDS)) for k in range(SAMPLES)]).alias("samples"))
