@@ -39,10 +39,12 @@ def approx_production_quantiles(bookings: DataFrame, accuracy: int = 10_000) ->
 
 def approx_active_agents(bookings: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct selling agents and exact distinct bookings per branch and month."""
-    return (bookings.where(F.col("sale_date").isNotNull())
-            .groupBy("branch_id", month_key(F.col("sale_date")).alias("month_key"))
+    once = (bookings.where(F.col("sale_date").isNotNull())
+            .select("booking_id", "agent_id", "branch_id", month_key(F.col("sale_date")).alias("month_key"))
+            .distinct())
+    return (once.groupBy("branch_id", "month_key")
             .agg(F.approx_count_distinct("agent_id", rsd).alias("agents_estimate"),
-                 F.count_distinct("booking_id").alias("bookings")))
+                 F.count("booking_id").alias("bookings")))
 
 
 def heavy_hitter_summaries(ids: DataFrame, column: str, capacity: int) -> DataFrame:

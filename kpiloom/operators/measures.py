@@ -240,14 +240,17 @@ def tenure_band_headcount(roster: DataFrame, day) -> DataFrame:
 
 
 def headcount_flow(roster: DataFrame, first_day, last_day) -> DataFrame:
-    """Per channel and team: agents at the start, joiners, leavers and agents at the end."""
+    """Per channel and team: agents at the start, joiners, leavers and agents at the end.
+
+    An agent without a hire date counts nowhere.
+    """
     hire, leave = F.col("hire_date"), F.col("leave_date")
     f, l = F.lit(first_day), F.lit(last_day)
     return (roster.withColumn("channel", strip_spaces("channel"))
             .groupBy("channel", *TEAM_KEY)
             .agg(F.count_if(on_books(f)).alias("opening"),
                  F.count_if(hire.between(f, l)).alias("joiners"),
-                 F.count_if(leave.between(f, l)).alias("leavers"),
+                 F.count_if(hire.isNotNull() & leave.between(f, l)).alias("leavers"),
                  F.count_if(on_books(l)).alias("closing"))
             .where((F.col("opening") + F.col("joiners") + F.col("leavers") + F.col("closing")) > 0))
 

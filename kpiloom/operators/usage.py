@@ -18,9 +18,6 @@ from kpiloom.functions.text import FIELD_SEP, has_separator, report_id_of, repor
 # Timestamp layout of the second log field.
 VISIT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 
-# Largest rule table broadcast for keyword matching.
-MAX_RULES = 100_000
-
 
 def _fields(line: Column) -> Column:
     return F.split(line, FIELD_SEP, 4)
@@ -73,16 +70,8 @@ def usage_lines(usage: DataFrame) -> DataFrame:
             .select(usage_line(F.col("report_id"), F.col("title"), F.col("visits")).alias("value")))
 
 
-def checked_rules(rules: DataFrame) -> DataFrame:
-    """The rule table, broadcast after checking it is a small reference table."""
-    n = rules.count()
-    if n > MAX_RULES:
-        raise ValueError(f"category_rules has {n} rows; keyword matching expects a small rule table")
-    return F.broadcast(rules)
-
-
 def _keyword_matches(rows: DataFrame, text: Column, rules: DataFrame, how: str = "inner") -> DataFrame:
-    return rows.join(checked_rules(rules), text.contains(F.col("keyword")), how)
+    return rows.join(rules, text.contains(F.col("keyword")), how)
 
 
 def directory_entries(usage: DataFrame, rules: DataFrame) -> DataFrame:
@@ -192,12 +181,15 @@ def report_distinct_users(visits: DataFrame, start, end) -> DataFrame:
 
 def user_report_activity(visits: DataFrame) -> DataFrame:
     """Per user: visits, distinct reports, first and last visit and active days."""
-    return (visits.groupBy("user_id")
-            .agg(F.count(F.lit(1)).alias("visits"),
+    days = (visits.groupBy("user_id", "report_id", F.to_date("visited_at").alias("day"))
+            .agg(F.count(F.lit(1)).alias("visits"), F.min("visited_at").alias("first_visit"),
+                 F.max("visited_at").alias("last_visit")))
+    return (days.groupBy("user_id")
+            .agg(F.sum("visits").alias("visits"),
                  F.count_distinct("report_id").alias("reports"),
-                 F.min("visited_at").alias("first_visit"),
-                 F.max("visited_at").alias("last_visit"),
-                 F.count_distinct(F.to_date("visited_at")).alias("active_days")))
+                 F.min("first_visit").alias("first_visit"),
+                 F.max("last_visit").alias("last_visit"),
+                 F.count_distinct("day").alias("active_days")))
 
 
 def report_usage_trend(visits: DataFrame, year: int) -> DataFrame:

@@ -23,27 +23,22 @@ CLEAN_BOOKINGS = T.StructType(PREMIUM_BOOKINGS.fields + [T.StructField("sale_mon
 QUARANTINED_BOOKINGS = T.StructType(PREMIUM_BOOKINGS.fields + [T.StructField("reason", T.StringType())])
 QUARANTINED_DIRECTORY = AGENT_DIRECTORY
 
-# Hash buckets per partition value of large partitioned writes (see CommittedTable).
-WRITE_SPREAD = 16
-
 
 def bookings_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean bookings (distinct valid rows, channel trimmed) by sale month; invalid rows quarantined.
 
-    One range shuffle on (sale month, booking id) both groups every copy of a booking
-    into one task, so de-duplication needs no further exchange, and clusters the rows
-    by month for the partitioned write; a large month spans several tasks.
+    One hash shuffle brings the copies of a booking together; the write then rebalances
+    the rows by month, so a large month spans several tasks.
     """
     out = out_dir or new_work_dir(spark, "bookings_ingest")
     tagged = Inputs(spark, base_dir).premium_bookings.withColumn("reason", bk.invalid_reason())
     clean = (tagged.where(F.col("reason").isNull()).drop("reason")
              .withColumn("sale_month", month_key(F.col("sale_date")))
-             .repartitionByRange("sale_month", "booking_id")
              .distinct()
              .withColumn("channel", strip_spaces("channel")))
     clean_table = CommittedTable(spark, f"{out}/bookings", CLEAN_BOOKINGS, partition_by=("sale_month",))
     CommittedTable(spark, f"{out}/quarantine", QUARANTINED_BOOKINGS).write(tagged.where(F.col("reason").isNotNull()))
-    clean_table.write(clean, clustered=True)
+    clean_table.write(clean)
     return clean_table.read().drop("sale_month")
 
 
@@ -53,15 +48,13 @@ def deduplicated_bookings(spark: SparkSession, base_dir: str, out_dir: str | Non
     This is the input the KPI jobs can read instead of the raw bookings (``bookings_table``):
     they then skip their own de-duplication shuffle and read only the months they need.
     Unlike the clean table it keeps rows with NULL amounts, which KPIs still count.
-    One range shuffle on (sale month, booking id) de-duplicates and clusters by month.
     """
     out = out_dir or new_work_dir(spark, "deduplicated_bookings")
     rows = (Inputs(spark, base_dir).premium_bookings
             .withColumn("sale_month", month_key(F.col("sale_date")))
-            .repartitionByRange("sale_month", "booking_id")
             .distinct())
     table = CommittedTable(spark, out, DEDUPLICATED_BOOKINGS, partition_by=("sale_month",))
-    table.write(rows, clustered=True)
+    table.write(rows)
     return table.read()
 
 
@@ -94,7 +87,6 @@ def directory_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = N
 def history_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Monthly snapshots, one row per agent and month, partitioned by month."""
     out = out_dir or new_work_dir(spark, "history_ingest")
-    table = CommittedTable(spark, f"{out}/history", AGENT_HISTORY, partition_by=("month_key",),
-                           spread=WRITE_SPREAD)
+    table = CommittedTable(spark, f"{out}/history", AGENT_HISTORY, partition_by=("month_key",))
     table.write(clean_history(Inputs(spark, base_dir).agent_history))
     return table.read()

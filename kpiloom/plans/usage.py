@@ -55,12 +55,8 @@ def visit_log_parse(spark: SparkSession, base_dir: str, out_dir: str | None = No
     visits, quarantine = usage.parse_visits(Inputs(spark, base_dir).visit_log)
     out = out_dir or new_work_dir(spark, "visit_log_parse")
     dated = visits.withColumn("visit_date", F.to_date("visited_at"))
-    # The log is in time order, so each input split holds one or two days (plus a few late
-    # lines): writing without a shuffle leaves every task few date folders. Only an input
-    # read in fewer splits than the session has cores is spread by date first.
-    if dated.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
-        dated = dated.repartition("visit_date")
-    dated.write.partitionBy("visit_date").parquet(f"{out}/visits")
+    # Rebalancing gives every task few date folders and splits a busy day over several tasks.
+    dated.hint("rebalance", "visit_date").write.partitionBy("visit_date").parquet(f"{out}/visits")
     quarantine.write.parquet(f"{out}/quarantine")
     return spark.read.schema(PARSED_VISITS).parquet(f"{out}/visits").select("report_id", "visited_at", "user_id", "extra")
 

@@ -34,48 +34,33 @@ WHOLE = "all"
 
 class CommittedTable:
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType,
-                 partition_by: tuple[str, ...] = (), part_column: str | None = None,
-                 spread: int = 1):
+                 partition_by: tuple[str, ...] = (), part_column: str | None = None):
         """``part_column`` names the column whose value a part stands for, when parts
         are values of a data column (such as months); readers then keep, from each
         folder, only the rows of the parts it was committed for.
 
-        Partitioned writes are clustered on the partition columns so each task writes
-        few folders. With ``spread`` 1 the clustering is a hash shuffle on those
-        columns (right for aggregated tables: no sampling pass over an expensive
-        upstream). With ``spread`` > 1 every partition value is split over that many
-        deterministic hash buckets and range-clustered, so a large value is written
-        by several tasks while small values share one."""
+        Partitioned writes are rebalanced on the partition columns: each task writes few
+        folders, small values share a task, and a large value is split over several."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
         self.partition_by = tuple(partition_by)
         self.part_column = part_column
-        self.spread = spread
 
     @property
     def log_dir(self) -> str:
         return f"{self.root}/_commits"
 
-    def write(self, df: DataFrame, part: str = WHOLE, clustered: bool = False) -> str:
+    def write(self, df: DataFrame, part: str = WHOLE) -> str:
         """Write ``df`` as the new content of ``part`` and commit it; returns its folder."""
-        return self.write_parts(df, [part], clustered)
+        return self.write_parts(df, [part])
 
-    def write_parts(self, df: DataFrame, parts: list[str], clustered: bool = False) -> str:
-        """Write ``df`` once as the new content of several parts and commit them together.
-
-        ``clustered`` says the frame is already clustered on the partition columns (for
-        instance by the shuffle that de-duplicated it), so no clustering shuffle is added.
-        """
+    def write_parts(self, df: DataFrame, parts: list[str]) -> str:
+        """Write ``df`` once as the new content of several parts and commit them together."""
         path = f"{self.root}/data/{parts[0]}/{time.time_ns()}-{uuid.uuid4().hex[:8]}"
         df = df.select(*[f.name for f in self.schema.fields])
-        if self.partition_by and not clustered:
-            keys = [F.col(c) for c in self.partition_by]
-            if self.spread > 1:
-                keys.append(F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(self.spread)))
-                df = df.repartitionByRange(*keys)
-            else:
-                df = df.repartition(*keys)
+        if self.partition_by:
+            df = df.hint("rebalance", *self.partition_by)
         writer = df.write.mode("errorifexists")
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)

@@ -23,10 +23,10 @@ from kpiloom.plans.ingest import CLEAN_BOOKINGS, QUARANTINED_BOOKINGS
 from kpiloom.plans.kpis import daily_kpi_rows
 from kpiloom.plans.mart import open_store, replace_day
 from kpiloom.session import new_work_dir, run_timestamp
-from kpiloom.sources.schemas import MEASURE, MONEY, PREMIUM_BOOKINGS, TEAM_KEY
+from kpiloom.sources.schemas import DEDUPLICATED_BOOKINGS, MEASURE, MONEY, PREMIUM_BOOKINGS, TEAM_KEY
 from kpiloom.sources.store import CommittedTable
 from kpiloom.sources.tables import Inputs, table_path
-from kpiloom.streaming.sinks import KeyedLedger, UpsertLog, batch_part, file_stream, run_available
+from kpiloom.streaming.sinks import KeyedLedger, UpsertLog, batch_part, run_available, table_stream
 
 TEAM_MONTH_TOTALS = T.StructType([
     T.StructField("channel", T.StringType()),
@@ -42,9 +42,9 @@ TEAM_MONTH_TOTALS = T.StructType([
 
 
 
-def booking_stream(spark: SparkSession, base_dir: str, max_files: int | None = None) -> DataFrame:
+def booking_stream(spark: SparkSession, base_dir: str, max_files: int = 1000) -> DataFrame:
     """The bookings table of a data folder read as a stream."""
-    return file_stream(spark, base_dir, PREMIUM_BOOKINGS, glob="premium_bookings.parquet", max_files=max_files)
+    return table_stream(spark, base_dir, "premium_bookings", PREMIUM_BOOKINGS, max_files)
 
 
 # Team totals -----------------------------------------------------------------------
@@ -194,11 +194,13 @@ def streaming_daily_kpis(spark: SparkSession, base_dir: str, as_of: date = date(
     out = out_dir or new_work_dir(spark, "streaming_daily_kpis")
     t = Inputs(spark, base_dir)
     store = open_store(spark, f"{out}/kpi_store", table_path(base_dir, "kpi_store"))
-    ledger = BookingLedger(spark, f"{out}/ledger")
+    # Bookings without an amount stay: the daily KPIs count their agents.
+    ledger = KeyedLedger(spark, f"{out}/ledger", DEDUPLICATED_BOOKINGS)
     days = [d for d in (as_of, same_day_prior_year(as_of)) if d is not None]
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        ledger.merge(batch.where(F.col("sale_date").isin(*days)), batch_id)
+        ledger.merge(batch.where(F.col("sale_date").isin(*days))
+                     .withColumn("sale_month", month_key(F.col("sale_date"))), batch_id)
         day = daily_kpi_rows(ledger.read(), t.agent_directory, t.branch_names, t.area_names, as_of,
                              run_timestamp(), deduplicated=True)
         replace_day(store, day, as_of)

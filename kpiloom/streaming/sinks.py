@@ -9,18 +9,22 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from kpiloom.sources.store import CommittedTable
+from kpiloom.sources.store import WHOLE, CommittedTable
+from kpiloom.sources.tables import table_path
 
 
-def file_stream(spark: SparkSession, path: str, schema: T.StructType, glob: str | None = None,
-                max_files: int | None = None) -> DataFrame:
-    """Parquet files under ``path`` (optionally matching ``glob``) as a stream, oldest first."""
-    reader = spark.readStream.schema(schema)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(path)
+def file_stream(spark: SparkSession, path: str, schema: T.StructType, max_files: int = 1000) -> DataFrame:
+    """Parquet files under ``path`` as a stream, oldest first, at most ``max_files`` per batch."""
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(path)
+
+
+def table_stream(spark: SparkSession, base_dir: str, name: str, schema: T.StructType,
+                 max_files: int = 1000) -> DataFrame:
+    """A table of a data folder as a stream, whether it is one file or a folder of files.
+
+    A stream takes a single file only by a pattern, hence the one-letter class.
+    """
+    return file_stream(spark, f"{table_path(base_dir, name)[:-1]}[t]", schema, max_files)
 
 
 def batch_part(batch_id: int) -> str:
@@ -50,7 +54,8 @@ class UpsertLog:
         if part not in committed:
             self.table.write(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), part=part)
             if len(committed) + 1 > self.compact_every:
-                self.table.write(self._latest_rows())
+                # Under the batch's name too, so that this batch is recognised if replayed.
+                self.table.write_parts(self._latest_rows(), [WHOLE, part])
 
     def _latest_rows(self) -> DataFrame:
         values = [f.name for f in self.schema.fields if f.name not in self.key] + ["batch_id"]

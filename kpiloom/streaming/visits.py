@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from kpiloom.operators.usage import parse_visits
 from kpiloom.session import new_work_dir
 from kpiloom.sources.schemas import VISIT_LOG
-from kpiloom.streaming.sinks import UpsertLog, file_stream, run_available
+from kpiloom.streaming.sinks import UpsertLog, run_available, table_stream
 
 REPORT_COUNTS = T.StructType([
     T.StructField("report_id", T.StringType()),
@@ -25,9 +25,9 @@ HOURLY_VISITS = T.StructType([
 ])
 
 
-def visit_stream(spark: SparkSession, base_dir: str, max_files: int | None = None) -> DataFrame:
+def visit_stream(spark: SparkSession, base_dir: str, max_files: int = 1000) -> DataFrame:
     """The access-log table of a data folder read as a stream of lines."""
-    return file_stream(spark, base_dir, VISIT_LOG, glob="visit_log.parquet", max_files=max_files)
+    return table_stream(spark, base_dir, "visit_log", VISIT_LOG, max_files)
 
 
 def running_visit_counts(lines: DataFrame) -> DataFrame:

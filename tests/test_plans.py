@@ -1,4 +1,4 @@
-"""Physical-plan properties of the KPI jobs: one scan per fact table, pushed filters, no Python."""
+"""Physical-plan properties of the KPI jobs: one scan per fact table, pushed filters, all steps in the JVM."""
 
 from __future__ import annotations
 

@@ -37,3 +37,18 @@ def test_empty_write_commits_an_empty_version(spark, scratch):
     table.write(spark.createDataFrame([(1, "a")], SCHEMA))
     table.write(spark.createDataFrame([], SCHEMA))
     assert table.read().count() == 0
+
+
+def test_a_large_month_is_written_by_several_tasks(spark, scratch):
+    from pyspark.sql import functions as F
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("month", T.IntegerType())])
+    rows = spark.range(0, 200_000, 1, 8).select(F.xxhash64("id").alias("id"), F.lit(202501).alias("month"))
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "100k")
+    try:
+        path = CommittedTable(spark, scratch, schema, partition_by=("month",)).write(rows)
+    finally:
+        spark.conf.set(size, before)
+    files = spark.read.parquet(path).select(F.input_file_name()).distinct().count()
+    assert files > 1

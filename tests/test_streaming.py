@@ -106,3 +106,20 @@ def test_keyed_ledger_compaction_and_replay(spark, scratch):
     # Single-batch folders were merged, and a replayed batch still gets exactly its own rows.
     assert len(set(ledger.table.committed().values())) < len(batches)
     assert sorted(r.booking_id for r in ledger.merge(spark.createDataFrame(batches[1], schema), 1).collect()) == [3]
+
+
+def test_replaying_the_compacting_batch_changes_nothing(spark, scratch):
+    from pyspark.sql import types as T
+    from kpiloom.streaming.sinks import UpsertLog
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
+    log = UpsertLog(spark, scratch, schema, ("k",), compact_every=1)
+    for batch_id in range(2):
+        log.write_batch(spark.createDataFrame([("a", 10 * (batch_id + 1))], schema), batch_id)
+    log.write_batch(spark.createDataFrame([("a", 30)], schema), 1)
+    assert [tuple(r) for r in log.read().collect()] == [("a", 20)]
+
+
+def test_streams_read_a_table_written_as_a_folder(spark, base, tmp_path):
+    from kpiloom.sources.tables import table_path
+    spark.read.parquet(table_path(base, "visit_log")).repartition(3).write.parquet(table_path(str(tmp_path), "visit_log"))
+    assert_same_rows(sv.streaming_visit_counts(spark, str(tmp_path)), duck(base), reference_sql()["streaming_visit_counts"])

@@ -10,18 +10,15 @@ from kpiloom.sources.text import read_usage_file
 from .tables import write_inputs
 
 # Made-up access-log lines and catalog for the test.
-LOG = [("gx_daily##2015-03-01 10:00:00##u1##s=1",), ("gx_daily##2015-03-02 10:00:00##u2##s=2",),
-       ("gx_daily##2014-12-31 10:00:00##u2015##s=3",), ("yb_labor##2015-01-05 10:00:00##u1##s=4",),
+LOG = [("prem_daily##2015-03-01 10:00:00##u1##s=1",), ("prem_daily##2015-03-02 10:00:00##u2##s=2",),
+       ("prem_daily##2014-12-31 10:00:00##u2015##s=3",), ("stf_roll##2015-01-05 10:00:00##u1##s=4",),
        ("misc##2015-02-01 10:00:00##u3##s=5",), ("ghost##2015-02-01 10:00:00##u3##s=6&f=a##b",),
-       ("bnk_sum##2014-05-01 10:00:00##u1##s=7",), ("",), ("truncated-2015",),
-       ("gx_daily##2015-02-30 10:00:00##u1##s=8",), ("gx_daily##2015-03-01 10:00:00####s=9",)]
-CATALOG = [(1, "gx_daily", "Daily"), (2, "yb_labor", "Staff list"), (3, "bnk_sum", "Summary"),
+       ("quote_sum##2014-05-01 10:00:00##u1##s=7",), ("",), ("truncated-2015",),
+       ("prem_daily##2015-02-30 10:00:00##u1##s=8",), ("prem_daily##2015-03-01 10:00:00####s=9",)]
+CATALOG = [(1, "prem_daily", "Daily"), (2, "stf_roll", "Staff list"), (3, "quote_sum", "Summary"),
            (4, "misc", None)]
-RULES = [(1, "Individual insurance", 1, "gx"), (1, "Individual insurance", 2, "infor"),
-         (1, "Individual insurance", 3, "weitou"), (2, "Bancassurance", 1, "bnk"),
-         (2, "Bancassurance", 2, "yb"), (2, "Bancassurance", 3, "labor"), (3, "General", 1, "all_p"),
-         (3, "General", 2, "all_d"), (4, "Back office", 1, "_nq_"), (4, "Back office", 2, "AAA"),
-         (5, "IT", 1, "machine")]
+RULES = [(1, "Premium", 1, "prem"), (1, "Premium", 2, "quote"), (2, "Staff", 1, "stf"), (2, "Staff", 2, "roll"),
+         (3, "Company", 1, "whole_"), (4, "Service desk", 1, "_desk_"), (5, "Systems", 1, "server")]
 
 
 @pytest.fixture(scope="module")
@@ -33,22 +30,22 @@ def folder(spark, tmp_path_factory):
 def test_usage_counts_pattern_anywhere(spark, folder, scratch):
     rows = usage.report_usage(spark, folder, pattern="2015", out_dir=scratch).orderBy("catalog_pos").collect()
     assert [(r.catalog_pos, r.report_id, r.title, r.visits) for r in rows] == [
-        (1, "gx_daily", "Daily", 5), (2, "yb_labor", "Staff list", 1), (4, "misc", None, 1)]
+        (1, "prem_daily", "Daily", 5), (2, "stf_roll", "Staff list", 1), (4, "misc", None, 1)]
     # The usage file is unquoted, in catalog order, with titles intact.
     lines = [r.value for r in spark.read.text(f"{scratch}/usage_file").collect()]
-    assert lines == ["gx_daily##Daily##5", "yb_labor##Staff list##1", "misc####1"]
+    assert lines == ["prem_daily##Daily##5", "stf_roll##Staff list##1", "misc####1"]
     back = read_usage_file(spark, f"{scratch}/usage_file").collect()
     assert [(r.report_id, r.title, r.visits) for r in back] == [
-        ("gx_daily", "Daily", 5), ("yb_labor", "Staff list", 1), ("misc", "", 1)]
+        ("prem_daily", "Daily", 5), ("stf_roll", "Staff list", 1), ("misc", "", 1)]
 
 
 def test_directory_fans_out_and_keeps_empty_categories(spark, folder, scratch):
     rows = usage.report_directory(spark, folder, pattern="2015", out_dir=scratch).orderBy("entry_pos").collect()
     got = [(r.entry_pos, r.category, r.keyword, r.report_id) for r in rows]
-    assert got == [(1, "Individual insurance", "gx", "gx_daily"), (2, "Bancassurance", "yb", "yb_labor"),
-                   (3, "Bancassurance", "labor", "yb_labor"), (4, "General", None, None),
-                   (5, "Back office", None, None), (6, "IT", None, None)]
-    assert rows[0].href == "frameset?__report=report/gx_daily.rptdesign"
+    assert got == [(1, "Premium", "prem", "prem_daily"), (2, "Staff", "stf", "stf_roll"),
+                   (3, "Staff", "roll", "stf_roll"), (4, "Company", None, None),
+                   (5, "Service desk", None, None), (6, "Systems", None, None)]
+    assert rows[0].href == "frameset?__report=report/prem_daily.rptdesign"
     assert "Daily" in rows[0].label and "5" in rows[0].label
 
 
@@ -58,5 +55,5 @@ def test_malformed_lines_are_quarantined(spark, folder, scratch):
     ghost = visits.where("report_id = 'ghost'").first()
     assert ghost.extra == "s=6&f=a##b" and str(ghost.visited_at) == "2015-02-01 10:00:00"
     quarantined = sorted(r.line for r in spark.read.parquet(f"{scratch}/quarantine").collect())
-    assert quarantined == ["", "gx_daily##2015-02-30 10:00:00##u1##s=8",
-                           "gx_daily##2015-03-01 10:00:00####s=9", "truncated-2015"]
+    assert quarantined == ["", "prem_daily##2015-02-30 10:00:00##u1##s=8",
+                           "prem_daily##2015-03-01 10:00:00####s=9", "truncated-2015"]
