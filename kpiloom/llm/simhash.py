@@ -102,7 +102,8 @@ def bit_parts(n: int, both: np.ndarray, parts: int) -> list[list[int]]:
 
 def thresholds(n: int, both: np.ndarray, parts: list[list[int]], distance: int) -> tuple[float, list[int]]:
     """Expected work and the threshold of each part (-1: unused) that makes it least."""
-    one = both.diagonal() / max(n, 1)
+    n = max(n, 1)
+    one = both.diagonal() / n
     differ = 2 * one * (1 - one)
     # plans[s]: least work with thresholds + 1 adding up to s so far.
     plans: dict[int, tuple[float, list[int]]] = {0: (0.0, [])}
