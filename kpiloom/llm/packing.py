@@ -31,7 +31,7 @@ PIECE = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
 SCHEMA = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
           "sequence_id long, offset long, worker long")
 # Workers whose unfilled sequences are packed together.
-GROUP = 32
+GROUP = 8
 ROWS = 20_000
 
 
