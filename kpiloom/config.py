@@ -20,12 +20,22 @@ SUPERVISOR_GRADES = ("AS", "SS", "UM", "AD")
 # Organisation levels of the stored KPI table, from the base level upwards.
 LEVELS = ("team", "dept", "area", "branch")
 
-# Display labels.
+# Branch label of the grand-total rows.
 TOTAL_LABEL = "TOTAL"
-LEADERLESS_DEPT = "Leaderless Dept"
-LEADERLESS_TEAM = "Leaderless Team"
-DEPT_SUFFIX = " Dept"
-TEAM_SUFFIX = " Team"
+
+
+@dataclass(frozen=True)
+class UnitLabels:
+    """How departments and teams are shown: suffixes of a leader's name, and names without a leader."""
+
+    dept_suffix: str = " Dept"
+    team_suffix: str = " Team"
+    leaderless_dept: str = "Leaderless Dept"
+    leaderless_team: str = "Leaderless Team"
+
+
+ENGLISH_LABELS = UnitLabels()
+CHINESE_LABELS = UnitLabels("部", "组", "无头部", "无头组")
 
 # Production band limits; the premium KPIs use the wide band so refunds net in.
 BAND_UPPER = Decimal("10000000")

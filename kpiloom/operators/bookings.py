@@ -80,26 +80,25 @@ def orphan_bookings(bookings: DataFrame, roster: DataFrame, branches: DataFrame,
                     areas: DataFrame) -> DataFrame:
     """Bookings whose agent, branch or area code resolves to nothing, with the reasons.
 
-    Each code is first reduced to the small set of unknown values (distinct codes
-    anti-joined with their lookup), so the bookings are only joined with that set:
-    a house account holding a large share of the bookings is never a hot join key.
+    Branches and areas are small lookups. Agents are first reduced to the set of unknown
+    ids, so a house account holding a large share of the bookings is never a hot join key.
     """
     rows = distinct_bookings(bookings.select("booking_id", "agent_id", "branch_id", "area_id",
                                              "sale_date", "gross_premium"))
+    unknown_agents = (rows.select("agent_id").distinct().join(roster.select("agent_id"), "agent_id", "left_anti")
+                      .withColumn("_unknown_agent", F.lit(True)))
 
-    def unknown(code: str, lookup: DataFrame, flag: str) -> DataFrame:
-        return (rows.select(code).distinct()
-                .join(lookup.select(code), code, "left_anti")
-                .withColumn(flag, F.lit(True)))
+    def known(lookup: DataFrame, code: str, flag: str) -> DataFrame:
+        return lookup.select(code).distinct().withColumn(flag, F.lit(True))
 
     reasons = F.array(
-        F.when(F.col("_agent"), F.lit("agent")),
-        F.when(F.col("_branch"), F.lit("branch")),
-        F.when(F.col("_area"), F.lit("area")),
+        F.when(F.col("_unknown_agent"), F.lit("agent")),
+        F.when(F.col("branch_id").isNotNull() & F.col("_branch").isNull(), F.lit("branch")),
+        F.when(F.col("area_id").isNotNull() & F.col("_area").isNull(), F.lit("area")),
     )
-    return (rows.join(unknown("agent_id", roster, "_agent"), "agent_id", "left")
-            .join(unknown("branch_id", branches, "_branch"), "branch_id", "left")
-            .join(unknown("area_id", areas, "_area"), "area_id", "left")
+    return (rows.join(unknown_agents, "agent_id", "left")
+            .join(known(branches, "branch_id", "_branch"), "branch_id", "left")
+            .join(known(areas, "area_id", "_area"), "area_id", "left")
             .withColumn("reasons", F.filter(reasons, lambda r: r.isNotNull()))
             .where(F.size("reasons") > 0)
             .select("booking_id", "agent_id", "branch_id", "area_id", "sale_date",

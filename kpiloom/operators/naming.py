@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kpiloom.config import DEPT_SUFFIX, SALES_CHANNELS, TEAM_SUFFIX
+from kpiloom.config import ENGLISH_LABELS, SALES_CHANNELS, UnitLabels
 from kpiloom.functions.labels import unit_label
 from kpiloom.functions.text import strip_spaces
 from kpiloom.sources.schemas import TEAM_KEY
@@ -48,8 +48,8 @@ def _checked_label(entries: Column, name: Column, suffix: str, id_col: str) -> C
             .otherwise(unit_label(name, suffix)))
 
 
-def with_leader_labels(df: DataFrame, directory: DataFrame, dept_suffix: str = DEPT_SUFFIX,
-                       team_suffix: str = TEAM_SUFFIX) -> DataFrame:
+def with_leader_labels(df: DataFrame, directory: DataFrame,
+                       labels: UnitLabels = ENGLISH_LABELS) -> DataFrame:
     """Add ``dept_name`` and ``team_name`` from the leaders' directory names.
 
     NULL when the leader id is NULL, unknown or has a NULL name; fails when a needed
@@ -62,15 +62,15 @@ def with_leader_labels(df: DataFrame, directory: DataFrame, dept_suffix: str = D
                           F.col("agent_name").alias("_t_name"))
     return (df.join(dept, "dept_leader_id", "left")
             .join(team, "team_leader_id", "left")
-            .withColumn("dept_name", _checked_label(F.col("_d_n"), F.col("_d_name"), dept_suffix, "dept_leader_id"))
-            .withColumn("team_name", _checked_label(F.col("_t_n"), F.col("_t_name"), team_suffix, "team_leader_id"))
+            .withColumn("dept_name", _checked_label(F.col("_d_n"), F.col("_d_name"), labels.dept_suffix, "dept_leader_id"))
+            .withColumn("team_name", _checked_label(F.col("_t_n"), F.col("_t_name"), labels.team_suffix, "team_leader_id"))
             .drop("_d_n", "_d_name", "_t_n", "_t_name"))
 
 
 def with_team_names(df: DataFrame, directory: DataFrame, branches: DataFrame,
-                    areas: DataFrame) -> DataFrame:
+                    areas: DataFrame, labels: UnitLabels = ENGLISH_LABELS) -> DataFrame:
     """Add the four display names of a frame keyed by the team key."""
-    return with_leader_labels(with_org_names(df, branches, areas), directory)
+    return with_leader_labels(with_org_names(df, branches, areas), directory, labels)
 
 
 def team_keys(bookings: DataFrame, channels=SALES_CHANNELS) -> DataFrame:

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kpiloom.config import (COMBINED_CHANNEL, LEADERLESS_DEPT, LEADERLESS_TEAM, LEVELS,
-                            SALES_CHANNELS, TOTAL_LABEL)
+from kpiloom.config import (COMBINED_CHANNEL, ENGLISH_LABELS, LEVELS, SALES_CHANNELS, TOTAL_LABEL,
+                            UnitLabels)
 from kpiloom.sources.schemas import MEASURE, STORE_COLUMNS
 
 
@@ -27,13 +27,12 @@ def single_channel_team_rows(store: DataFrame) -> DataFrame:
                        & not_total(F.col("branch_name")))
 
 
-def fill_leaderless(store: DataFrame, dept_label: str = LEADERLESS_DEPT,
-                    team_label: str = LEADERLESS_TEAM) -> DataFrame:
+def fill_leaderless(store: DataFrame, labels: UnitLabels = ENGLISH_LABELS) -> DataFrame:
     """On team-level rows, label NULL department and team names with placeholders."""
     team = F.col("level") == "team"
     return (store
-            .withColumn("dept_name", F.when(team, F.coalesce("dept_name", F.lit(dept_label))).otherwise(F.col("dept_name")))
-            .withColumn("team_name", F.when(team, F.coalesce("team_name", F.lit(team_label))).otherwise(F.col("team_name")))
+            .withColumn("dept_name", F.when(team, F.coalesce("dept_name", F.lit(labels.leaderless_dept))).otherwise(F.col("dept_name")))
+            .withColumn("team_name", F.when(team, F.coalesce("team_name", F.lit(labels.leaderless_team))).otherwise(F.col("team_name")))
             .select(*STORE_COLUMNS))
 
 

@@ -9,11 +9,13 @@ unpivoted, so the directory join sees a tenth of the output rows.
 from __future__ import annotations
 
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiloom.config import SALES_CHANNELS, SUPERVISOR_CHANNEL, SUPERVISOR_KPI
+from kpiloom.config import (BAND_UPPER, ENGLISH_LABELS, PREMIUM_BAND_LOWER, SALES_CHANNELS,
+                            SUPERVISOR_CHANNEL, SUPERVISOR_KPI, UnitLabels)
 from kpiloom.functions.periods import (day_period, month_end, month_period, month_start,
                                        opening_period, year_to_date_months)
 from kpiloom.operators import measures
@@ -50,7 +52,8 @@ def supervisor_kpi_rows(history: DataFrame, branches: DataFrame, areas: DataFram
 def monthly_kpi_rows(bookings: DataFrame, roster: DataFrame, history: DataFrame, directory: DataFrame,
                      branches: DataFrame, areas: DataFrame, months: list[int], processed_at: Column,
                      channels=SALES_CHANNELS, null_safe: bool = False,
-                     deduplicated: bool = False, day: date | None = None) -> DataFrame:
+                     deduplicated: bool = False, day: date | None = None,
+                     labels: UnitLabels = ENGLISH_LABELS) -> DataFrame:
     """All twelve KPIs per team for each month, beside the whole same month a year earlier.
 
     With ``day``, the ten booking KPIs of that day (beside the same day a year earlier)
@@ -62,7 +65,7 @@ def monthly_kpi_rows(bookings: DataFrame, roster: DataFrame, history: DataFrame,
         measures.tagged_sales(bookings, booking_periods, channels, deduplicated), null_safe=null_safe)
     if months:
         team = team.unionByName(measures.headcount_team_measures(roster, opening_periods, channels, null_safe))
-    rows = team_kpi_rows(with_team_names(team, directory, branches, areas), processed_at)
+    rows = team_kpi_rows(with_team_names(team, directory, branches, areas, labels), processed_at)
     if not months:
         return rows
     return rows.unionByName(supervisor_kpi_rows(history, branches, areas, months, processed_at))
@@ -70,11 +73,12 @@ def monthly_kpi_rows(bookings: DataFrame, roster: DataFrame, history: DataFrame,
 
 def daily_kpi_rows(bookings: DataFrame, directory: DataFrame, branches: DataFrame, areas: DataFrame,
                    as_of: date, processed_at: Column, channels=SALES_CHANNELS,
-                   null_safe: bool = False, deduplicated: bool = False) -> DataFrame:
+                   null_safe: bool = False, deduplicated: bool = False,
+                   labels: UnitLabels = ENGLISH_LABELS) -> DataFrame:
     """Ten booking KPIs per team for one day beside the same calendar day a year earlier."""
     team = measures.booking_team_measures(
         measures.tagged_sales(bookings, [day_period(as_of)], channels, deduplicated), null_safe=null_safe)
-    return team_kpi_rows(with_team_names(team, directory, branches, areas), processed_at)
+    return team_kpi_rows(with_team_names(team, directory, branches, areas, labels), processed_at)
 
 
 def yoy_gross_rows(bookings: DataFrame, directory: DataFrame, branches: DataFrame, areas: DataFrame,
@@ -92,12 +96,12 @@ def yoy_gross_rows(bookings: DataFrame, directory: DataFrame, branches: DataFram
 # Jobs over a data folder -----------------------------------------------------------
 
 def monthly_kpis(spark: SparkSession, base_dir: str, as_of: date = date(2025, 6, 15),
-                 bookings_table: str | None = None) -> DataFrame:
+                 bookings_table: str | None = None, labels: UnitLabels = ENGLISH_LABELS) -> DataFrame:
     """Team rows of all twelve KPIs for every month of as_of's year so far."""
     t = Inputs(spark, base_dir, bookings_table)
     return monthly_kpi_rows(t.premium_bookings, t.agent_roster, t.agent_history, t.agent_directory,
                             t.branch_names, t.area_names, year_to_date_months(as_of), run_timestamp(),
-                            deduplicated=t.deduplicated)
+                            deduplicated=t.deduplicated, labels=labels)
 
 
 def yoy_gross_by_team(spark: SparkSession, base_dir: str, month: int = 202506,
@@ -116,9 +120,13 @@ def yoy_gross_by_team_null_safe(spark: SparkSession, base_dir: str, month: int =
 
 
 def team_premium(spark: SparkSession, base_dir: str, channel: str = "YX",
-                 start: date = date(2025, 6, 1), end: date = date(2025, 6, 30)) -> DataFrame:
-    """Banded gross and standard premium per team for a channel and date range."""
-    return measures.team_premium(Inputs(spark, base_dir).premium_bookings, channel, start, end)
+                 start: date = date(2025, 6, 1), end: date = date(2025, 6, 30),
+                 lo: Decimal = PREMIUM_BAND_LOWER, hi: Decimal = BAND_UPPER) -> DataFrame:
+    """Gross and standard premium per team for a channel and date range.
+
+    Only agents whose standard premium lies from ``lo`` to ``hi`` count.
+    """
+    return measures.team_premium(Inputs(spark, base_dir).premium_bookings, channel, start, end, lo, hi)
 
 
 def producer_bands(spark: SparkSession, base_dir: str, channel: str = "YX",

@@ -14,8 +14,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiloom.config import (BOOKING_KPIS, HEADCOUNT_KPI, SALES_CHANNELS, SUPERVISOR_CHANNEL,
-                            SUPERVISOR_KPI)
+from kpiloom.config import (BOOKING_KPIS, ENGLISH_LABELS, HEADCOUNT_KPI, SALES_CHANNELS,
+                            SUPERVISOR_CHANNEL, SUPERVISOR_KPI, UnitLabels)
 from kpiloom.functions.periods import (is_day_key, key_of_day, key_of_month, lookback_month,
                                        month_spine, year_to_date_months)
 from kpiloom.operators import mart, rollup
@@ -50,9 +50,10 @@ def monthly_slices(spark: SparkSession, months: list[int]) -> DataFrame:
     return per_channel.unionByName(mart.slice_keys(spark, [SUPERVISOR_CHANNEL], [SUPERVISOR_KPI], months))
 
 
-def _monthly(t: Inputs, months: list[int], ts) -> DataFrame:
+def _monthly(t: Inputs, months: list[int], ts, labels: UnitLabels = ENGLISH_LABELS) -> DataFrame:
     return monthly_kpi_rows(t.premium_bookings, t.agent_roster, t.agent_history, t.agent_directory,
-                            t.branch_names, t.area_names, months, ts, deduplicated=t.deduplicated)
+                            t.branch_names, t.area_names, months, ts, deduplicated=t.deduplicated,
+                            labels=labels)
 
 
 def day_keys(store: DataFrame) -> list[int]:
@@ -69,18 +70,20 @@ def replace_day(table: CommittedTable, day_rows: DataFrame, as_of: date) -> None
 
 
 def daily_kpis(spark: SparkSession, base_dir: str, as_of: date = date(2025, 6, 15),
-               store_dir: str | None = None, bookings_table: str | None = None) -> DataFrame:
+               store_dir: str | None = None, bookings_table: str | None = None,
+               labels: UnitLabels = ENGLISH_LABELS) -> DataFrame:
     """Day rows for ``as_of``; the stored table loses every earlier day row and gains these."""
     t = Inputs(spark, base_dir, bookings_table)
     table = _store_for(spark, base_dir, store_dir, "kpi_store")
     day = daily_kpi_rows(t.premium_bookings, t.agent_directory, t.branch_names, t.area_names, as_of,
-                         run_timestamp(), deduplicated=t.deduplicated)
+                         run_timestamp(), deduplicated=t.deduplicated, labels=labels)
     replace_day(table, day, as_of)
     return table.read().where(F.col("period_key") == key_of_day(as_of))
 
 
 def incremental_refresh(spark: SparkSession, base_dir: str, as_of: date = date(2025, 6, 2),
-                        store_dir: str | None = None, bookings_table: str | None = None) -> DataFrame:
+                        store_dir: str | None = None, bookings_table: str | None = None,
+                        labels: UnitLabels = ENGLISH_LABELS) -> DataFrame:
     """Evening refresh: recompute the lookback month once and replace its team slices.
 
     Only the lookback month's partition is rewritten: its rows outside the replaced
@@ -89,7 +92,7 @@ def incremental_refresh(spark: SparkSession, base_dir: str, as_of: date = date(2
     t = Inputs(spark, base_dir, bookings_table)
     table = _store_for(spark, base_dir, store_dir, "kpi_store")
     month = lookback_month(as_of)
-    fresh = _monthly(t, [month], run_timestamp())
+    fresh = _monthly(t, [month], run_timestamp(), labels)
     current = table.read().where(F.col("period_key") == month)
     table.write_parts(mart.replace_slices(current, monthly_slices(spark, [month]), fresh), [str(month)])
     return table.read()
@@ -112,8 +115,11 @@ def mart_base_rows(store: DataFrame) -> DataFrame:
 
 def kpi_mart_refresh(spark: SparkSession, base_dir: str, as_of: date = date(2025, 6, 15),
                      mode: str = "full", store_dir: str | None = None,
-                     bookings_table: str | None = None) -> DataFrame:
-    """The nightly mart: recomputed months and day, then totals, levels and combined channel."""
+                     bookings_table: str | None = None, labels: UnitLabels = ENGLISH_LABELS) -> DataFrame:
+    """The nightly mart: recomputed months and day, then totals, levels and combined channel.
+
+    ``labels`` says how departments and teams are shown (such as ``config.CHINESE_LABELS``).
+    """
     t = Inputs(spark, base_dir, bookings_table)
     table = _store_for(spark, base_dir, store_dir, "kpi_store")
     ts = run_timestamp()
@@ -121,15 +127,16 @@ def kpi_mart_refresh(spark: SparkSession, base_dir: str, as_of: date = date(2025
     # Recomputed months and the as-of day come from one pass over the bookings.
     fresh = monthly_kpi_rows(t.premium_bookings, t.agent_roster, t.agent_history, t.agent_directory,
                              t.branch_names, t.area_names, months, ts, day=as_of,
-                             deduplicated=t.deduplicated)
+                             deduplicated=t.deduplicated, labels=labels)
     base = mart.replace_slices(mart_base_rows(table.read()), monthly_slices(spark, months), fresh)
-    table.write(rollup.derive_levels(rollup.fill_leaderless(base), ts))
+    table.write(rollup.derive_levels(rollup.fill_leaderless(base, labels), ts))
     return table.read()
 
 
 def mart_backfill_resume(spark: SparkSession, base_dir: str, as_of: date = date(2025, 6, 15),
                          first_month: int = 202301, store_dir: str | None = None,
-                         months_per_pass: int = 12, bookings_table: str | None = None) -> DataFrame:
+                         months_per_pass: int = 12, bookings_table: str | None = None,
+                         labels: UnitLabels = ENGLISH_LABELS) -> DataFrame:
     """Monthly KPIs backfilled and committed month by month; a restart resumes.
 
     Pending months are computed in passes of ``months_per_pass`` months (one scan of
@@ -144,7 +151,7 @@ def mart_backfill_resume(spark: SparkSession, base_dir: str, as_of: date = date(
     pending = [m for m in month_spine(first_month, key_of_month(as_of)) if str(m) not in done]
     for i in range(0, len(pending), months_per_pass):
         chunk = pending[i:i + months_per_pass]
-        table.write_parts(_monthly(t, chunk, run_timestamp()), [str(m) for m in chunk])
+        table.write_parts(_monthly(t, chunk, run_timestamp(), labels), [str(m) for m in chunk])
     return table.read()
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +11,15 @@ from pyspark.sql import types as T
 
 from kpiloom.operators import approx, usage
 from kpiloom.session import new_work_dir
+from kpiloom.sources.schemas import REPORT_CATALOG, VISIT_LOG
+from kpiloom.sources.store import WHOLE, CommittedTable
 from kpiloom.sources.tables import Inputs
-from kpiloom.sources.text import write_lines
+from kpiloom.sources.text import USAGE_FILE, write_lines
 
 DEFAULT_PATTERN = "2025"
 
+REPORT_USAGE = T.StructType(REPORT_CATALOG.fields + [T.StructField("visits", T.LongType())])
+
 PARSED_VISITS = T.StructType([
     T.StructField("report_id", T.StringType()),
     T.StructField("visited_at", T.TimestampNTZType()),
@@ -30,35 +35,62 @@ def report_usage(spark: SparkSession, base_dir: str, pattern: str = DEFAULT_PATT
 
     The rows are written once as a table; the usage file (one unquoted
     ``report_id##title##visits`` line per report, in catalog order) is written from
-    that table, and the returned frame reads the table back.
+    that table, and the returned frame reads the table back. Each run adds a version of
+    both; ``usage_file_path`` gives the newest file.
     """
     t = Inputs(spark, base_dir)
     out = out_dir or new_work_dir(spark, "report_usage")
-    usage.report_usage(t.visit_log, t.report_catalog, pattern).write.parquet(f"{out}/table")
-    rows = spark.read.parquet(f"{out}/table")
-    write_lines(usage.usage_lines(rows), f"{out}/usage_file")
+    table = CommittedTable(spark, f"{out}/table", REPORT_USAGE)
+    version = os.path.basename(table.write(usage.report_usage(t.visit_log, t.report_catalog, pattern)))
+    rows = table.read()
+    write_lines(usage.usage_lines(rows), f"{out}/usage_file/{version}")
+    _usage_files(spark, out).adopt(f"{out}/usage_file/{version}")
     return rows
 
 
+def _usage_files(spark: SparkSession, out_dir: str) -> CommittedTable:
+    return CommittedTable(spark, f"{out_dir}/usage_file", USAGE_FILE)
+
+
+def usage_file_path(spark: SparkSession, out_dir: str) -> str:
+    """The usage file that the last complete ``report_usage`` run wrote to ``out_dir``."""
+    return _usage_files(spark, out_dir).committed()[WHOLE]
+
+
 def report_directory(spark: SparkSession, base_dir: str, pattern: str = DEFAULT_PATTERN,
                      out_dir: str | None = None) -> DataFrame:
-    """The categorised report directory, written as one table ordered by entry position."""
+    """The categorised report directory, written as one table ordered by entry position.
+
+    Each run into ``out_dir`` replaces the version that readers see.
+    """
     t = Inputs(spark, base_dir)
     rows = usage.report_directory(usage.report_usage(t.visit_log, t.report_catalog, pattern), t.category_rules)
     out = out_dir or new_work_dir(spark, "report_directory")
-    rows.orderBy("entry_pos").write.parquet(f"{out}/directory")
-    return spark.read.parquet(f"{out}/directory")
+    table = CommittedTable(spark, f"{out}/directory", rows.schema)
+    table.write(rows.orderBy("entry_pos"))
+    return table.read()
 
 
 def visit_log_parse(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Typed visit records, partitioned by visit date, with malformed lines quarantined."""
+    """Typed visit records, partitioned by visit date, with malformed lines quarantined.
+
+    Each run into ``out_dir`` replaces the version that readers see.
+    """
     visits, quarantine = usage.parse_visits(Inputs(spark, base_dir).visit_log)
     out = out_dir or new_work_dir(spark, "visit_log_parse")
-    dated = visits.withColumn("visit_date", F.to_date("visited_at"))
-    # Rebalancing gives every task few date folders and splits a busy day over several tasks.
-    dated.hint("rebalance", "visit_date").write.partitionBy("visit_date").parquet(f"{out}/visits")
-    quarantine.write.parquet(f"{out}/quarantine")
-    return spark.read.schema(PARSED_VISITS).parquet(f"{out}/visits").select("report_id", "visited_at", "user_id", "extra")
+    table = CommittedTable(spark, f"{out}/visits", PARSED_VISITS, partition_by=("visit_date",))
+    table.write(visits.withColumn("visit_date", F.to_date("visited_at")))
+    _quarantine(spark, out).write(quarantine)
+    return table.read().drop("visit_date")
+
+
+def _quarantine(spark: SparkSession, out_dir: str) -> CommittedTable:
+    return CommittedTable(spark, f"{out_dir}/quarantine", VISIT_LOG)
+
+
+def quarantined_lines(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The malformed lines of the last ``visit_log_parse`` run into ``out_dir``."""
+    return _quarantine(spark, out_dir).read()
 
 
 def visit_counts(spark: SparkSession, base_dir: str, pattern: str = DEFAULT_PATTERN) -> DataFrame:

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from kpiloom.sources.schemas import DEDUPLICATED_BOOKINGS, TABLES
 from kpiloom.sources.store import CommittedTable
+from kpiloom.sources.text import read_catalog_lines, read_log_lines
+
+# Tables that may also come as ``<name>.txt``, with their readers.
+TEXT_TABLES = {"visit_log": read_log_lines, "report_catalog": read_catalog_lines}
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -16,11 +21,21 @@ def table_path(base_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one input table from Parquet with its declared schema.
 
-    The schema is never inferred, so a drifting producer fails loudly instead of
-    silently changing column types, and Catalyst prunes columns and pushes filters
-    into the scan.
+    A missing or renamed column fails here, as Spark would read it as NULL; a changed
+    type fails in the scan. Without a Parquet table, the access log and the report catalog
+    are read from ``##``-separated text, ``<name>.txt``.
     """
-    return spark.read.schema(TABLES[name]).parquet(table_path(base_dir, name))
+    path, schema = table_path(base_dir, name), TABLES[name]
+    try:
+        stored = {c.lower() for c in spark.read.parquet(path).columns}
+    except AnalysisException as error:
+        if name not in TEXT_TABLES or error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return TEXT_TABLES[name](spark, f"{base_dir.rstrip('/')}/{name}.txt")
+    missing = [c for c in schema.names if c not in stored]
+    if missing:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+    return spark.read.schema(schema).parquet(path)
 
 
 class Inputs:

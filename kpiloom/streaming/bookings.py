@@ -94,11 +94,13 @@ def run_team_totals(spark: SparkSession, stream: DataFrame, out_dir: str) -> Dat
     keys they touch, which are upserted. Both steps are idempotent per batch id.
     """
     ledger = KeyedLedger(spark, f"{out_dir}/ledger", TEAM_BOOKING, month="month_key")
-    totals = UpsertLog(spark, f"{out_dir}/totals", TEAM_MONTH_TOTALS, TOTALS_KEY)
+    totals = UpsertLog(spark, f"{out_dir}/totals", TEAM_MONTH_TOTALS, TOTALS_KEY, partition_by=("month_key",))
 
     def update(batch: DataFrame, batch_id: int) -> None:
         fresh = ledger.merge(team_bookings(batch), batch_id)
-        totals.write_batch(add_to_totals(totals.read(), fresh), batch_id)
+        months = [r[0] for r in fresh.select("month_key").distinct().collect()]
+        current = totals.read().where(F.col("month_key").isin(months))
+        totals.write_batch(add_to_totals(current, fresh), batch_id)
 
     run_available(stream, f"{out_dir}/_checkpoint", "append", update)
     return totals.read()
@@ -128,6 +130,7 @@ class BookingLedger:
             clean, bad = bk.split_valid(batch)
             if batch_part(batch_id) not in self.quarantine.committed():
                 self.quarantine.write(bad, part=batch_part(batch_id))
+                self.quarantine.compact_singles(50)
             self.clean.merge(clean.withColumn("sale_month", month_key(F.col("sale_date"))), batch_id)
         finally:
             batch.unpersist()

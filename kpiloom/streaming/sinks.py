@@ -42,11 +42,12 @@ class UpsertLog:
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType, key: tuple[str, ...],
-                 compact_every: int = 50):
+                 compact_every: int = 50, partition_by: tuple[str, ...] = ()):
         self.key = tuple(key)
         self.schema = schema
         self.compact_every = compact_every
-        self.table = CommittedTable(spark, root, T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())]))
+        self.table = CommittedTable(spark, root, T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())]),
+                                    partition_by)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         part = batch_part(batch_id)

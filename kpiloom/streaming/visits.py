@@ -9,19 +9,20 @@ from pyspark.sql import types as T
 from kpiloom.operators.usage import parse_visits
 from kpiloom.session import new_work_dir
 from kpiloom.sources.schemas import VISIT_LOG
-from kpiloom.streaming.sinks import UpsertLog, run_available, table_stream
+from kpiloom.sources.store import CommittedTable
+from kpiloom.streaming.sinks import UpsertLog, batch_part, run_available, table_stream
 
 REPORT_COUNTS = T.StructType([
     T.StructField("report_id", T.StringType()),
     T.StructField("visits", T.LongType()),
 ])
 
-HOURLY_VISITS = T.StructType([
+HOURLY_USER_VISITS = T.StructType([
     T.StructField("report_id", T.StringType()),
     T.StructField("window_start", T.TimestampNTZType()),
     T.StructField("window_end", T.TimestampNTZType()),
+    T.StructField("user_id", T.StringType()),
     T.StructField("visits", T.LongType()),
-    T.StructField("users", T.LongType()),
 ])
 
 
@@ -50,23 +51,31 @@ def streaming_visit_counts(spark: SparkSession, base_dir: str, out_dir: str | No
     return run_visit_counts(spark, visit_stream(spark, base_dir), out)
 
 
-def hourly_visits(lines: DataFrame) -> DataFrame:
-    """Visits and distinct users per report and one-hour window of visit time.
-
-    No watermark: lines are counted whatever their delay, so window state is kept for
-    every (report, hour), each holding only that hour's set of users.
-    """
+def hourly_user_visits(lines: DataFrame) -> DataFrame:
+    """Visits per report, one-hour window of visit time and user."""
     visits, _ = parse_visits(lines)
-    return (visits.groupBy("report_id", F.window("visited_at", "1 hour").alias("w"))
-            .agg(F.count(F.lit(1)).alias("visits"), F.collect_set("user_id").alias("_users"))
+    return (visits.groupBy("report_id", F.window("visited_at", "1 hour").alias("w"), "user_id")
+            .agg(F.count(F.lit(1)).alias("visits"))
             .select("report_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                    "visits", F.size("_users").cast("bigint").alias("users")))
+                    "user_id", "visits"))
 
 
 def run_hourly_visits(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
-    result = UpsertLog(spark, f"{out_dir}/hourly", HOURLY_VISITS, ("report_id", "window_start"))
-    run_available(hourly_visits(lines), f"{out_dir}/_checkpoint", "update", result.write_batch)
-    return result.read()
+    """Visits and distinct users per report and hour.
+
+    Lines count whatever their delay. Each batch adds its visits per user to a ledger once,
+    so no set of users has to stay in streaming state or fit in a row.
+    """
+    ledger = CommittedTable(spark, f"{out_dir}/hourly_users", HOURLY_USER_VISITS)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        if batch_part(batch_id) not in ledger.committed():
+            ledger.write(hourly_user_visits(batch), part=batch_part(batch_id))
+            ledger.compact_singles(50)
+
+    run_available(lines, f"{out_dir}/_checkpoint", "append", add)
+    return (ledger.read().groupBy("report_id", "window_start", "window_end")
+            .agg(F.sum("visits").alias("visits"), F.count_distinct("user_id").alias("users")))
 
 
 def streaming_hourly_visits(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

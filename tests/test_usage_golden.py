@@ -32,9 +32,9 @@ def test_usage_counts_pattern_anywhere(spark, folder, scratch):
     assert [(r.catalog_pos, r.report_id, r.title, r.visits) for r in rows] == [
         (1, "prem_daily", "Daily", 5), (2, "stf_roll", "Staff list", 1), (4, "misc", None, 1)]
     # The usage file is unquoted, in catalog order, with titles intact.
-    lines = [r.value for r in spark.read.text(f"{scratch}/usage_file").collect()]
+    lines = [r.value for r in spark.read.text(usage.usage_file_path(spark, scratch)).collect()]
     assert lines == ["prem_daily##Daily##5", "stf_roll##Staff list##1", "misc####1"]
-    back = read_usage_file(spark, f"{scratch}/usage_file").collect()
+    back = read_usage_file(spark, usage.usage_file_path(spark, scratch)).collect()
     assert [(r.report_id, r.title, r.visits) for r in back] == [
         ("prem_daily", "Daily", 5), ("stf_roll", "Staff list", 1), ("misc", "", 1)]
 
@@ -54,6 +54,6 @@ def test_malformed_lines_are_quarantined(spark, folder, scratch):
     assert visits.count() == 7
     ghost = visits.where("report_id = 'ghost'").first()
     assert ghost.extra == "s=6&f=a##b" and str(ghost.visited_at) == "2015-02-01 10:00:00"
-    quarantined = sorted(r.line for r in spark.read.parquet(f"{scratch}/quarantine").collect())
+    quarantined = sorted(r.line for r in usage.quarantined_lines(spark, scratch).collect())
     assert quarantined == ["", "prem_daily##2015-02-30 10:00:00##u1##s=8",
                            "prem_daily##2015-03-01 10:00:00####s=9", "truncated-2015"]
