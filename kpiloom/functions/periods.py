@@ -157,14 +157,15 @@ def spans_filter(d: Column, periods: list[Period]) -> Column:
 
 
 def period_tags(d: Column, periods: list[Period]) -> Column:
-    """Array of ``struct(period_key, side)`` for every period span holding date ``d``.
+    """Array of ``struct(period_key, side)`` for every month or day period holding date ``d``.
 
-    A date can fall in several periods (a month is the current span of one period and
-    the prior span of the one a year later), so tagging explodes instead of picking one.
+    A date belongs to its own month and day and, as the prior side, to those a year later, so
+    four computed keys are looked up, however many periods there are.
     """
-    tags = [
-        F.when(d.between(F.lit(s.start), F.lit(s.end)),
-               F.struct(F.lit(p.key).alias("period_key"), F.lit(side).alias("side")))
-        for p in periods for side, s in p.spans()
-    ]
+    month, day = month_key(d), day_key(d)
+    keys = [p.key for p in periods]
+    compared = [p.key for p in periods if p.prior is not None]
+    tags = [F.when(key.isin(wanted), F.struct(key.alias("period_key"), F.lit(side).alias("side")))
+            for key, side, wanted in ((month, CURRENT, keys), (month + 100, PRIOR, compared),
+                                      (day, CURRENT, keys), (day + 10000, PRIOR, compared))]
     return F.filter(F.array(*tags), lambda t: t.isNotNull())

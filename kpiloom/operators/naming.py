@@ -92,16 +92,13 @@ def shared_unit_names(bookings: DataFrame, directory: DataFrame, branches: DataF
     keys = (bookings.select(strip_spaces("channel").alias("channel"), *TEAM_KEY)
             .where(F.col("channel").isin(*SALES_CHANNELS)).distinct())
     named = with_team_names(keys, directory, branches, areas)
-    dept = (named.where(F.col("dept_name").isNotNull() & F.col("dept_leader_id").isNotNull())
-            .groupBy("channel", "branch_id", "area_id", "dept_name")
-            .agg(F.array_sort(F.collect_set("dept_leader_id")).alias("leaders"))
-            .where(F.size("leaders") >= 2)
-            .select(F.lit("dept").alias("level"), "channel", "branch_id", "area_id", "dept_name",
-                    F.lit(None).cast("string").alias("team_name"), "leaders"))
-    team = (named.where(F.col("team_name").isNotNull() & F.col("team_leader_id").isNotNull())
-            .groupBy("channel", "branch_id", "area_id", "dept_name", "team_name")
-            .agg(F.array_sort(F.collect_set("team_leader_id")).alias("leaders"))
-            .where(F.size("leaders") >= 2)
-            .select(F.lit("team").alias("level"), "channel", "branch_id", "area_id", "dept_name",
-                    "team_name", "leaders"))
-    return dept.unionByName(team)
+    units = F.array(
+        F.struct(F.lit("dept").alias("level"), F.lit(None).cast("string").alias("team_name"),
+                 F.col("dept_name").alias("label"), F.col("dept_leader_id").alias("leader")),
+        F.struct(F.lit("team").alias("level"), F.col("team_name"),
+                 F.col("team_name").alias("label"), F.col("team_leader_id").alias("leader")))
+    return (named.select("channel", "branch_id", "area_id", "dept_name", F.explode(units).alias("unit"))
+            .where(F.col("unit.label").isNotNull() & F.col("unit.leader").isNotNull())
+            .groupBy("unit.level", "channel", "branch_id", "area_id", "dept_name", "unit.team_name")
+            .agg(F.array_sort(F.collect_set("unit.leader")).alias("leaders"))
+            .where(F.size("leaders") >= 2))

@@ -7,6 +7,8 @@ of all bookings never becomes a hot join key.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,12 +20,9 @@ from kpiloom.sources.schemas import TEAM_KEY
 
 def leader_ids(*frames: DataFrame) -> DataFrame:
     """Distinct agent ids appearing as a department or team leader in any frame."""
-    out = None
-    for f in frames:
-        for c in ("dept_leader_id", "team_leader_id"):
-            ids = f.select(F.col(c).alias("agent_id")).where(F.col("agent_id").isNotNull())
-            out = ids if out is None else out.unionByName(ids)
-    return out.distinct()
+    ids = [f.select("dept_leader_id", "team_leader_id").distinct()
+           .select(F.explode(F.array("dept_leader_id", "team_leader_id")).alias("agent_id")) for f in frames]
+    return reduce(DataFrame.unionByName, ids).where(F.col("agent_id").isNotNull()).distinct()
 
 
 def directory_conflicts(directory: DataFrame, bookings: DataFrame, roster: DataFrame) -> DataFrame:

@@ -11,6 +11,10 @@ appended to the log. Readers take, per part, the newest committed folder. So:
 
 A table is either replaced whole (part ``"all"``) or built from independent parts,
 such as one part per month for resumable backfills.
+
+The log is a series of folders. Once one holds ``LOG_FILES`` commits, the next commit opens a new
+one that starts with the current parts, so readers open few files however many commits there were.
+A table takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -18,7 +22,6 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,6 +33,8 @@ _LOG_SCHEMA = T.StructType([
 ])
 
 WHOLE = "all"
+# Commits after which the log starts a new folder.
+LOG_FILES = 50
 
 
 class CommittedTable:
@@ -65,16 +70,33 @@ class CommittedTable:
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
         writer.parquet(path)
-        seq = time.time_ns()
-        records = self.spark.createDataFrame([(p, path, seq) for p in parts], _LOG_SCHEMA)
-        records.coalesce(1).write.mode("append").json(self.log_dir)
+        self._commit(path, parts)
         return path
 
-    def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(_LOG_SCHEMA).json(self.log_dir)
-        except AnalysisException:
-            return None
+    def _names(self, folder: str) -> list[str]:
+        """Names in a folder, sorted; none if it doesn't exist."""
+        context = self.spark.sparkContext
+        path = context._jvm.org.apache.hadoop.fs.Path(folder)
+        files = path.getFileSystem(context._jsc.hadoopConfiguration())
+        return sorted(f.getPath().getName() for f in files.listStatus(path)) if files.exists(path) else []
+
+    def _log(self) -> tuple[int, int]:
+        """Number of the newest log folder with a commit (0: none) and its number of commits."""
+        for name in reversed([n for n in self._names(self.log_dir) if n.isdigit()]):
+            commits = sum(f.startswith("part-") for f in self._names(f"{self.log_dir}/{name}"))
+            if commits:
+                return int(name), commits
+        return 0, 0
+
+    def _commit(self, path: str, parts: list[str]) -> None:
+        """Append one record file; it appears whole or not at all."""
+        seq, (number, commits) = time.time_ns(), self._log()
+        records = [(part, path, seq) for part in parts]
+        if not number or commits >= LOG_FILES:
+            records = [(part, at, own) for part, (own, at) in self._current().items()] + records
+            number += 1
+        (self.spark.createDataFrame(records, _LOG_SCHEMA).coalesce(1).write.mode("append")
+         .json(f"{self.log_dir}/{number:09d}"))
 
     def committed(self) -> dict[str, str]:
         """The folder currently holding each part (a few rows of metadata).
@@ -82,15 +104,19 @@ class CommittedTable:
         A whole-table commit supersedes every earlier commit; parts committed after
         it override their own values of ``part_column`` within it.
         """
-        log = self._log()
-        if log is None:
+        return {part: path for part, (_, path) in self._current().items()}
+
+    def _current(self) -> dict[str, tuple[int, str]]:
+        """Commit time and folder of each part."""
+        number, _ = self._log()
+        if not number:
             return {}
-        records = sorted((r["seq"], r["part"], r["path"]) for r in log.collect())
-        current: dict[str, str] = {}
-        for _, part, path in records:
+        log = self.spark.read.schema(_LOG_SCHEMA).json(f"{self.log_dir}/{number:09d}")
+        current: dict[str, tuple[int, str]] = {}
+        for seq, part, path in sorted((r["seq"], r["part"], r["path"]) for r in log.collect()):
             if part == WHOLE:
                 current = {}
-            current[part] = path
+            current[part] = (seq, path)
         return current
 
     def read(self) -> DataFrame:
@@ -148,5 +174,4 @@ class CommittedTable:
         Used to take over a table written elsewhere (such as a legacy export) as the
         first version; later writes never touch it.
         """
-        record = self.spark.createDataFrame([(part, path, time.time_ns())], _LOG_SCHEMA)
-        record.coalesce(1).write.mode("append").json(self.log_dir)
+        self._commit(path, [part])
