@@ -4,8 +4,8 @@ The patterns find emails, IP addresses, card and phone numbers in their usual fo
 what they miss: numbers written in other ways, addresses spelled out, and secrets such as keys and
 passwords. It scores whole candidate spans (up to ``LONGEST`` words) by features that only a whole span
 has, such as its number of digits, its check digit or its shape, and dynamic programming picks the best
-division of the words into spans and types at once. Only words near a digit, an "@" or a spelled-out dot
-are looked at, so plain prose costs one scan.
+division of the words into spans and types at once. Only words near a digit, an "@", a spelled-out dot or
+a name of secrets ("password", "key") are looked at, so plain prose costs one scan.
 
 The field is trained on invented examples that ``examples`` makes, by stochastic gradient ascent on the
 likelihood of their division.
@@ -89,7 +89,7 @@ _CUE = re.compile(r"(?i)(pass(word|wd)?|pwd|token|secret|api.?key|key)\W*$")
 _PHONE_CUE = re.compile(r"(?i)(tel|phone|call|fax|mobile)\W*$")
 _OUTER = " .,;:!?\"'()[]{}<>"
 _SHAPES = [re.compile(p) for p in (
-    r"[\w.%+-]+ ?(@|[(\[ ]at[)\] ]) ?[\w-]+((\.| \. |[(\[ ]dot[)\] ]) ?[\w-]+)+",  # an address, maybe spelled out
+    r"(?i)[\w.%+-]+ ?(@|[(\[ ]at[)\] ]) ?[\w-]+((\.| \. |[(\[ ]dot[)\] ]) ?[\w-]+)+",  # an address, maybe spelled out
     r"[0-9]{1,3}( ?[.] ?[0-9]{1,3}){3}",  # four small numbers
     r"\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}",  # a national phone number
     r"(\+|00)[0-9][0-9 ().-]{7,20}[0-9]",  # an international one
@@ -97,6 +97,7 @@ _SHAPES = [re.compile(p) for p in (
     r"(?=[A-Z]*[0-9])[A-Z0-9]{16,}",  # an upper-case key
     r"(?=[a-f]*[0-9])(?=[0-9]*[a-f])[0-9a-f]{16,}",  # a hexadecimal key
     r"(?i)(pass(word|wd)?|pwd|token|secret|api.?key|key) ?[=:] ?\W?[\w+/-]{8,}",  # a secret with its name
+    r"(?i)[\w-]*(pass(word|wd)?|pwd|token|secret|key) ?= ?\W?\S{6,}",  # one that is assigned
     r"[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9:]+)?", r"v?[0-9]+(\.[0-9]+){0,2}", r"[A-Za-z]+")]  # date, version, word
 
 
@@ -181,18 +182,24 @@ def examples(n: int, seed: int = 3) -> list[tuple[str, list[Span]]]:
         body += next(d for d in "0123456789" if luhn(body + d))
         return r.choice(["", " ", "-", "."]).join(body[i:i + 4] for i in range(0, 16, 4))
 
+    def letters_only() -> str:
+        value = r.choice([str, str, str.upper])(some("abcdefghijklmnopqrstuvwxyz", r.randint(8, 24)))
+        return r.choice(["password={}", "PASSWORD={}", "pwd={}", "secret = \"{}\"", "token={}", "api_key={}", "password: {}"]).format(value)
+
     made = {
-        "email": lambda: r.choice(["{}@{}.com", "{}.7@{}.co.uk", "{} @ {} . com", "{} at {} dot com", "{} [at] {} [dot] org"]).format(word(), word()),
+        "email": lambda: r.choice([str, str, str.upper, str.title])(r.choice(
+            ["{}@{}.com", "{}.7@{}.co.uk", "{} @ {} . com", "{} at {} dot com", "{} [at] {} [dot] org"]).format(word(), word())),
         "ip": lambda: r.choice([".", " . "]).join(str(r.randint(1, 255)) for _ in range(4)),
         "card": card,
         "phone": lambda: r.choice(["+1 ({}) {}-{}", "({}) {}-{}", "{}-{}-{}", "{}.{}.{}", "{} {} {}", "0049 {} {} {}"]).format(digits(3), digits(3), digits(4)),
-        "secret": lambda: r.choice(["password={}", "token = \"{}\"", "api_key: {}", "{}"]).format(
+        "secret": lambda: letters_only() if r.random() < 0.4 else r.choice(["password={}", "token = \"{}\"", "api_key: {}", "{}"]).format(
             r.choice([some("0123456789abcdef", r.choice([18, 32, 40])), "AKIA" + some("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", 16)])),
     }
     plain = [lambda: f"version {r.randint(1, 9)}.{r.randint(0, 9)}.", lambda: str(r.randint(1, 99999)), lambda: f"{r.randint(1990, 2030)}",
              lambda: f"20{digits(2)}-0{r.randint(1, 9)}-1{r.randint(0, 9)}", lambda: f"${digits(2)},{digits(3)}.{digits(2)}",
              lambda: f"{digits(3)} {digits(3)}", lambda: f"@{word()}", lambda: word() + digits(2), lambda: f"{r.randint(1, 20)}:{digits(2)}",
-             lambda: " ".join(digits(r.randint(1, 5)) for _ in range(r.randint(3, 9))), lambda: f"the dot {word()}", lambda: "key " + word()]
+             lambda: " ".join(digits(r.randint(1, 5)) for _ in range(r.randint(3, 9))), lambda: f"the dot {word()}", lambda: "key " + word(),
+             lambda: r.choice(["password {}", "secret {}", "the token is {}", "key: {}", "a secret: {}"]).format(word())]
     out = []
     for _ in range(n):
         text, spans = "", []
@@ -238,20 +245,18 @@ def train(n: int = 700, epochs: int = 8, rate: float = 1.0) -> np.ndarray:
 
 
 _HINT = re.compile(r"[0-9@]")
+# Names of secrets and spelled-out dots, in any case; the first letter alone rules out most places.
+_NAME = re.compile(r"[PpTtSsKkDd](?i:(?<=p)(?:ass(?:word|wd)?|wd)|(?<=t)oken|(?<=s)ecret|(?<=k)ey"
+                   r"|(?<=[ (\[]d)ot(?=[ )\]]))(?![A-Za-z])")
 AROUND = 40
 
 
 def regions(text: str) -> Iterator[tuple[int, int]]:
-    """Stretches of words around digits, "@" and spelled-out dots."""
+    """Stretches of words around digits, "@", spelled-out dots and names of secrets."""
     hints = [m.start() for m in _HINT.finditer(text)]
-    at = text.find("dot")
-    spelled = at >= 0
-    while at >= 0:
-        if text[at - 1:at] in tuple(" ([") and text[at + 3:at + 4] in tuple(" )]"):
-            hints.append(at)
-        at = text.find("dot", at + 3)
+    named = [m.start() for m in _NAME.finditer(text)]
     start = end = None
-    for hint in sorted(hints) if spelled else hints:
+    for hint in sorted(hints + named) if named else hints:
         if end is not None and hint - AROUND <= end:
             end = hint + AROUND
             continue
