@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from kpiloom.llm.line_frequency import words
 from kpiloom.llm.shared import saved
 
-SAMPLES = 32
+SAMPLES = 128
 NO_WORDS = 1e9
 KEY = ["doc_id", "text_key"]
 

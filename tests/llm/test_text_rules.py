@@ -74,8 +74,9 @@ def test_weighted_fingerprints(docs, rows):
         assert (r.n_chars, r.edited_sha256) == (len(text), sha256(edited.encode()).hexdigest())
         error += [r.near_edited - similar(Counter(text.split()), Counter(edited.split())),
                   r.near_next - similar(Counter(text.split()), Counter(following.split()))]
-    assert abs(sum(error) / len(error)) < 0.05 and max(map(abs, error)) < 0.45
+    assert abs(sum(error) / len(error)) < 0.05 and max(map(abs, error)) < 0.2
     assert by_id[1].fingerprint == by_id[2].fingerprint != by_id[3].fingerprint
+    assert {len(r.fingerprint) for r in got} == {8 * 128}
 
 
 def test_no_documents(nothing):
