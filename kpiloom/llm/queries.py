@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiloom.llm import (archives, lexicon, line_frequency, packing, privacy, quality_model, simhash,
+from kpiloom.llm import (archives, filter_audit, lexicon, line_frequency, packing, privacy, quality_model, simhash,
                          suffix_index, toxicity, weighted_samples)
 from kpiloom.sources.tables import table_path
 
@@ -92,3 +92,8 @@ def page_archives(spark: SparkSession, base_dir: str) -> DataFrame:
     """All pages written to ZIP-packaged web archives and read back from them."""
     return archives.read(archives.write(_table(spark, base_dir, "pages"))).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def filter_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each of five quality filters removes per source, in every order of applying them."""
+    return filter_audit.audit(_table(spark, base_dir, "documents"), _table(spark, base_dir, "labels"))
