@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiloom.llm import (archives, filter_audit, lexicon, line_frequency, packing, privacy, quality_model, simhash,
-                         suffix_index, toxicity, weighted_samples)
+from kpiloom.llm import (archives, filter_audit, lexicon, line_frequency, minmax, packing, privacy,
+                         quality_model, simhash, suffix_index, toxicity, weighted_samples)
 from kpiloom.sources.tables import table_path
 
 
@@ -97,3 +97,8 @@ def page_archives(spark: SparkSession, base_dir: str) -> DataFrame:
 def filter_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
     """What each of five quality filters removes per source, in every order of applying them."""
     return filter_audit.audit(_table(spark, base_dir, "documents"), _table(spark, base_dir, "labels"))
+
+
+def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents linked by sharing four fifths of their 4-word shingles."""
+    return minmax.near_duplicates(_table(spark, base_dir, "documents"))
