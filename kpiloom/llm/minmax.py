@@ -34,7 +34,7 @@ from kpiloom.llm.shared import saved
 from kpiloom.llm.textbytes import chunks
 
 PERMUTATIONS, BAND = 64, 4
-SET_SCHEMA = "doc_id long, n_shingles long, digest binary, shingles array<long>, bands array<long>"
+PRINT_SCHEMA = "doc_id long, text_key long, n_shingles long, digest binary, bands array<long>"
 # Shingles in a block of sets and in the part of the family it is compared with.
 BLOCK, PART = 1_000_000, 4_000_000
 
@@ -74,8 +74,8 @@ def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.ascontiguousarray(values).view(np.int64)))
 
 
-def sets(docs: DataFrame) -> DataFrame:
-    """doc_id, set size, digest, shingles and buckets of every document."""
+def prints(docs: DataFrame) -> DataFrame:
+    """``docs`` (doc_id, text_key, text) with set size, digest and buckets in place of the text."""
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
             own = [shingles((t or "").encode()) for t in batch.column("text").to_pylist()]
@@ -85,11 +85,25 @@ def sets(docs: DataFrame) -> DataFrame:
             if filled.any():
                 filed = bands(flat, (np.cumsum(sizes) - sizes)[filled])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes), pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in own]),
-                 _lists(flat, sizes), _lists(filed.ravel(), filled * filed.shape[1])],
-                ["doc_id", "n_shingles", "digest", "shingles", "bands"])
+                [batch.column("doc_id"), batch.column("text_key"), pa.array(sizes),
+                 pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in own]), _lists(filed.ravel(), filled * filed.shape[1])],
+                ["doc_id", "text_key", "n_shingles", "digest", "bands"])
 
-    return docs.select("doc_id", "text").mapInArrow(hashed, SET_SCHEMA)
+    return docs.mapInArrow(hashed, PRINT_SCHEMA)
+
+
+def sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """node, n_shingles and shingles of the documents named in ``wanted`` (doc_id, text_key, node)."""
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches):
+            own = [shingles(t.encode()) for t in batch.column("text").to_pylist()]
+            sizes = np.array([len(s) for s in own])
+            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(sizes), _lists(np.concatenate(own), sizes)],
+                                             ["node", "n_shingles", "shingles"])
+
+    same = docs["doc_id"].eqNullSafe(wanted["doc_id"]) & (docs["text_key"] == wanted["text_key"])
+    return (docs.join(wanted, same).select("node", "text")
+            .mapInArrow(hashed, "node long, n_shingles long, shingles array<long>").dropDuplicates(["node"]))
 
 
 def _linked(common: Column, a: Column, b: Column, percent: int) -> Column:
@@ -119,9 +133,13 @@ def families(own: DataFrame, percent: int) -> DataFrame:
               .select("node", F.explode(F.slice("shared", F.lit(1), F.col("places"))).alias("rare"))
               .select("node", "rare.shingle"))
     rarest = saved(rarest, "rare-shingles")
-    first = rarest.groupBy("shingle").agg(F.min("node").alias("v"), F.count("*").alias("n")).where("n > 1")
-    links = rarest.join(first, "shingle").select(F.col("node").alias("u"), "v").where("u != v").distinct()
-    return components(links).withColumnRenamed("root", "family")
+    # A frequent shingle's sets are linked in 32 portions, then the portions with each other.
+    dealt = rarest.withColumn("portion", F.pmod(F.xxhash64("node"), F.lit(32)))
+    first = dealt.groupBy("shingle", "portion").agg(F.min("node").alias("v"))
+    least = first.groupBy("shingle").agg(F.min("v").alias("w"))
+    links = dealt.join(first, ["shingle", "portion"]).select(F.col("node").alias("u"), "v").unionByName(
+        first.join(least, "shingle").select(F.col("v").alias("u"), F.col("w").alias("v")))
+    return components(links.where("u != v").distinct()).withColumnRenamed("root", "family")
 
 
 def _across(left: pa.Table, right: pa.Table, percent: int) -> np.ndarray:
@@ -174,19 +192,22 @@ def group_links(members: DataFrame, percent: int) -> DataFrame:
 
 def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """doc_id, n_shingles, component_id (least doc_id reachable over links) and kept of every document."""
-    found = saved(sets(docs).withColumn("row", F.monotonically_increasing_id()), "shingle-sets")
+    docs = docs.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key"), "text")
+    found = saved(prints(docs).withColumn("row", F.monotonically_increasing_id()), "set-prints")
     groups = saved(found.groupBy("digest").agg(F.min("row").alias("node"), F.min("doc_id").alias("first")), "equal-sets")
-    own = saved(found.join(groups.select(F.col("node").alias("row")), "row", "left_semi").where("n_shingles > 0")
-                .select(F.col("row").alias("node"), "n_shingles", "shingles", "bands"), "distinct-sets")
-    filed = own.select("node", F.explode("bands").alias("bucket"))
+    filed = (found.where("n_shingles > 0").join(groups.select(F.col("node").alias("row")), "row", "left_semi")
+             .select(F.col("row").alias("node"), F.explode("bands").alias("bucket")))
     first = filed.groupBy("bucket").agg(F.min("node").alias("v"), F.count("*").alias("n")).where("n > 1").drop("n")
     met = saved(filed.join(first, "bucket").withColumnRenamed("node", "u"), "buckets")
+    # Only documents that met others are read and hashed again, for their whole sets.
+    wanted = found.join(met.select(F.col("u").alias("row")).distinct(), "row", "left_semi")
+    own = saved(sets(docs, wanted.select("doc_id", "text_key", F.col("row").alias("node"))), "whole-sets")
     linked = components(confirmed(met.where("u != v").select("u", "v").distinct(), own, percent))
     linked = saved(linked.select(F.col("node").alias("u"), F.col("root").alias("group")), "groups")
     met = met.join(linked, "u", "left").withColumn("group", F.coalesce("group", "u"))
     mixed = met.groupBy("bucket").agg(F.min("group").alias("a"), F.max("group").alias("b")).where("a != b").select("bucket")
     open_sets = saved(met.join(mixed, "bucket", "left_semi").select(F.col("u").alias("node"), "group").distinct(), "open-sets")
-    left = saved(own.drop("bands").join(open_sets, "node"), "open-sets")
+    left = saved(own.join(open_sets, "node"), "open-sets")
     more = components(group_links(left.join(families(left, percent), "node"), percent))
     more = more.select(F.col("node").alias("group"), "root")
     rooted = (groups.join(linked, groups["node"] == linked["u"], "left").withColumn("group", F.coalesce("group", "node"))
