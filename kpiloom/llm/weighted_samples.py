@@ -23,16 +23,28 @@ from pyspark.sql import functions as F
 from kpiloom.llm.line_frequency import words
 from kpiloom.llm.shared import saved
 
-SAMPLES = 128
+SAMPLES = 64
 NO_WORDS = 1e9
+# A text's least value lies above log(MARGIN / its words) with a probability of exp(-MARGIN).
+MARGIN = 16.0
 KEY = ["doc_id", "text_key"]
 
 
-def _gamma(draw: Column, at: int) -> Column:
-    """A gamma variate of shape 2 and scale 1 from 24 bits of a hash: minus the logarithm of the
-    product of two uniform ones."""
-    parts = [F.shiftrightunsigned(draw, at + 12 * i).bitwiseAND(F.lit(4095)).cast("double") + 0.5 for i in (0, 1)]
-    return -F.log(parts[0] * parts[1] * F.lit(2.0 ** -24))
+def _sample(k: int) -> Column:
+    """The value of sample ``k`` for a word of a text, or null where it can't be the text's least one.
+
+    ``r`` and ``c`` are gamma variates of shape 2, each minus the logarithm of the product of two uniform ones.
+    Words whose value certainly lies above the text's bound (see ``MARGIN``) are told from the uniform variates
+    alone, which spares most of the logarithms.
+    """
+    draw = F.xxhash64("word", F.lit(k))
+    a, b, c, d = (F.shiftrightunsigned(draw, 12 * i).bitwiseAND(F.lit(4095)).cast("double") + 0.5 for i in range(4))
+    beta = F.shiftrightunsigned(draw, 48).cast("double") * F.lit(2.0 ** -16)
+    r, drawn = -F.log(a * b * F.lit(2.0 ** -24)), F.log(-F.log(c * d * F.lit(2.0 ** -24)))
+    # -log(c d) >= 2 - c - d, and x ** s >= x / (x + s (1 - x)) for s up to 1.
+    x, s = a * b, F.when(F.col("weight") == 0, 1 - beta).otherwise(1.0)
+    open_ = (8192.0 - c - d) * x <= F.col("bound") * (x + s * (F.lit(2.0 ** 24) - x))
+    return F.when(open_, drawn - r * (F.floor(F.col("weight") / r + beta) - beta + 1))
 
 
 def signatures(texts: DataFrame, keys: list[str]) -> DataFrame:
@@ -44,14 +56,11 @@ def signatures(texts: DataFrame, keys: list[str]) -> DataFrame:
     runs = hashed.select(*keys, "own", starts.alias("starts"))
     begin = F.col("starts")
     counted = runs.select(*keys, F.explode_outer(F.transform(begin, lambda at, j: F.struct(
-        F.get(own, at).alias("word"), (F.coalesce(F.get(begin, j + 1), F.size(own)) - at).alias("n")))).alias("w"))
-    rows = counted.select(*keys, F.col("w.word").alias("word"), F.log(F.col("w.n").cast("double")).alias("weight"))
-    least = []
-    for k in range(SAMPLES):
-        draw = F.xxhash64("word", F.lit(k))
-        r, c = _gamma(draw, 0), F.log(_gamma(draw, 24))
-        beta = F.shiftrightunsigned(draw, 48).cast("double") * F.lit(2.0 ** -16)
-        least.append(F.min(c - r * (F.floor(F.col("weight") / r + beta) - beta + 1)).alias(f"s{k}"))
+        F.get(own, at).alias("word"), (F.coalesce(F.get(begin, j + 1), F.size(own)) - at).alias("n"),
+        F.size(own).alias("all")))).alias("w"))
+    rows = counted.select(*keys, F.col("w.word").alias("word"), F.log(F.col("w.n").cast("double")).alias("weight"),
+                          (F.col("w.n") * F.lit(MARGIN * 4096) / F.col("w.all")).alias("bound"))
+    least = [F.min(_sample(k)).alias(f"s{k}") for k in range(SAMPLES)]
     return rows.groupBy(*keys).agg(*least).select(
         *keys, F.array(*[F.coalesce(f"s{k}", F.lit(NO_WORDS)) for k in range(SAMPLES)]).alias("samples"))
 

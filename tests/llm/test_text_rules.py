@@ -74,9 +74,18 @@ def test_weighted_fingerprints(docs, rows):
         assert (r.n_chars, r.edited_sha256) == (len(text), sha256(edited.encode()).hexdigest())
         error += [r.near_edited - similar(Counter(text.split()), Counter(edited.split())),
                   r.near_next - similar(Counter(text.split()), Counter(following.split()))]
-    assert abs(sum(error) / len(error)) < 0.05 and max(map(abs, error)) < 0.2
+    assert abs(sum(error) / len(error)) < 0.05 and max(map(abs, error)) < 4 * 0.5 / weighted_samples.SAMPLES ** 0.5
     assert by_id[1].fingerprint == by_id[2].fingerprint != by_id[3].fingerprint
-    assert {len(r.fingerprint) for r in got} == {8 * 128}
+    assert {len(r.fingerprint) for r in got} == {8 * weighted_samples.SAMPLES}
+
+
+def test_skipped_words_never_hold_the_least_value(docs, monkeypatch):
+    drawn = []
+    for margin in (weighted_samples.MARGIN, 1e12):  # the second skips nothing
+        monkeypatch.setattr(weighted_samples, "MARGIN", margin)
+        found = weighted_samples.signatures(docs.where("doc_id IS NOT NULL"), ["doc_id"]).collect()
+        drawn.append({r.doc_id: r.samples for r in found})
+    assert drawn[0] == drawn[1]
 
 
 def test_no_documents(nothing):
