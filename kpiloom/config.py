@@ -75,3 +75,28 @@ DAILY_KPIS = BOOKING_KPIS
 
 # Default link template of the report directory.
 REPORT_LINK_TEMPLATE = "frameset?__report=report/{report_id}.rptdesign"
+
+
+@dataclass(frozen=True)
+class ExportLabels:
+    """Names under which the stored KPI table is exported; what isn't listed keeps its own."""
+    columns: dict[str, str]
+    channels: dict[str, str]
+    levels: dict[str, str]
+    total: str
+    kpis: dict[str, str]
+    units: UnitLabels
+
+
+# The labels and column names that existing reports read.
+CHINESE_EXPORT = ExportLabels(
+    columns={"channel": "category", "level": "series", "branch_name": "branch", "area_name": "aracde",
+             "dept_name": "partname", "team_name": "teamname", "kpi": "kpi_name", "period_key": "kpi_mon",
+             "current_value": "this_mon", "prior_value": "last_mon", "processed_at": "processing_time"},
+    channels={"YX": "营销", "SZ": "收展", "ALL": "个险"},
+    levels={"team": "营业组", "dept": "营业部", "area": "支公司", "branch": "中支"},
+    total="合计",
+    kpis={"gross_premium": "规模保费", "standard_premium": "标准保费", "active_agents": "活动人力", "agents_1k": "千P人力",
+          "agents_3k": "3千P人力", "agents_10k": "1万P人力", "agents_20k": "2万P人力", "agents_30k": "3万P人力",
+          "agents_50k": "5万P人力", "agents_100k": "10万P人力", "opening_headcount": "月初人力", "supervisors": "主管人力"},
+    units=CHINESE_LABELS)

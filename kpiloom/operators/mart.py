@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kpiloom.config import COMBINED_CHANNEL, SALES_CHANNELS, TOTAL_LABEL
+from kpiloom.config import (CHINESE_EXPORT, COMBINED_CHANNEL, ENGLISH_LABELS, SALES_CHANNELS, TOTAL_LABEL,
+                            ExportLabels)
 from kpiloom.functions.periods import is_day_key
-from kpiloom.operators.rollup import not_total
+from kpiloom.operators.rollup import fill_leaderless, not_total
 from kpiloom.sources.schemas import NAME_COLUMNS, SLICE_COLUMNS, STORE_COLUMNS
 
 _SLICE_SCHEMA = T.StructType([
@@ -120,3 +121,51 @@ def mart_invariants(store: DataFrame) -> DataFrame:
             .select("check", "m.measure", "channel", "level", *NAME_COLUMNS, "kpi", "period_key",
                     F.col("m.expected").cast(wide).alias("expected"), F.col("m.actual").cast(wide).alias("actual"))
             .where(F.col("actual").isNull() | (F.col("actual") != F.col("expected"))))
+
+
+def mart_period_history(store: DataFrame, unit: dict[str, str | None] | None = None, kpi: str | None = None) -> DataFrame:
+    """Every stored period of each unit and KPI, with the change against the calendar month before.
+
+    ``unit`` (a value for each name column given) and ``kpi`` choose series. Days have no change, nor has a month whose
+    predecessor isn't stored.
+    """
+    series = ["channel", "level", *NAME_COLUMNS, "kpi"]
+    rows = fill_leaderless(store)
+    for column, value in (unit or {}).items():
+        rows = rows.where(F.col(column).eqNullSafe(F.lit(value)))
+    if kpi:
+        rows = rows.where(F.col("kpi") == kpi)
+    values = rows.groupBy(*series, "period_key").agg(F.sum("current_value").alias("value"))
+    month = F.when(~is_day_key(F.col("period_key")), F.floor(F.col("period_key") / 100) * 12 + F.col("period_key") % 100)
+    ordered = Window.partitionBy(*series, F.col("month").isNull()).orderBy("month")
+    follows = F.col("month") - F.lag("month").over(ordered) == 1
+    return (values.withColumn("month", month)
+            .withColumn("change", F.when(follows, F.col("value") - F.lag("value").over(ordered)).cast("decimal(38,4)"))
+            .select(*series, "period_key", F.col("value").cast("decimal(38,4)").alias("value"), "change"))
+
+
+def _relabelled(column: str, labels: dict[str, str]) -> Column:
+    """The column's values with those in ``labels`` replaced."""
+    out = F.col(column)
+    for value, label in labels.items():
+        out = F.when(F.col(column) == value, F.lit(label)).otherwise(out)
+    return out
+
+
+def mart_label_export(store: DataFrame, labels: ExportLabels = CHINESE_EXPORT) -> DataFrame:
+    """The stored table under other column names, with its codes, totals and unit names relabelled."""
+    team, english = F.col("level") == "team", ENGLISH_LABELS
+
+    def unit(column: str, leaderless: str, suffix: str, new_leaderless: str, new_suffix: str) -> Column:
+        name = F.col(column)
+        return (F.when((name == leaderless) | (team & name.isNull()), F.lit(new_leaderless))
+                .when(name.endswith(suffix), F.concat(F.substring(name, F.lit(1), F.length(name) - len(suffix)), F.lit(new_suffix)))
+                .otherwise(name))
+
+    own = labels.units
+    columns = {
+        "channel": _relabelled("channel", labels.channels), "level": _relabelled("level", labels.levels),
+        "branch_name": _relabelled("branch_name", {TOTAL_LABEL: labels.total}), "kpi": _relabelled("kpi", labels.kpis),
+        "dept_name": unit("dept_name", english.leaderless_dept, english.dept_suffix, own.leaderless_dept, own.dept_suffix),
+        "team_name": unit("team_name", english.leaderless_team, english.team_suffix, own.leaderless_team, own.team_suffix)}
+    return store.select(*[columns.get(c, F.col(c)).alias(labels.columns.get(c, c)) for c in STORE_COLUMNS])

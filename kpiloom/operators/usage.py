@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kpiloom.config import REPORT_LINK_TEMPLATE
-from kpiloom.functions.text import FIELD_SEP, has_separator, report_id_of, report_link, usage_line
+from kpiloom.functions.text import FIELD_SEP, has_separator, report_id_of, report_link, strip_spaces, usage_line
 
 # Timestamp layout of the second log field.
 VISIT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
@@ -230,3 +230,45 @@ def category_monthly_visits(visits: DataFrame, catalog: DataFrame, rules: DataFr
     return (per_report.join(member, "report_id", "inner")
             .groupBy("category_pos", "category", "month_key")
             .agg(F.sum("visits").alias("visits"), F.count(F.lit(1)).alias("reports")))
+
+
+# Reports of one user that a task pairs up at a time.
+USER_PORTION = 100
+
+
+def related_reports(visits: DataFrame, catalog: DataFrame, top: int = 5) -> DataFrame:
+    """For each catalogued report, the ``top`` others that share most of their users with it.
+
+    Reports meet through the users they share. A user of many reports is dealt into portions, each paired with all of
+    the user's reports in a task of its own, and pairs are counted within each task before the shuffle. So what is
+    shuffled is bounded by pairs of reports that share users, whatever the length of the log.
+    """
+    known = catalog.select("report_id").distinct()
+    used = visits.join(known, "report_id", "left_semi").select("report_id", "user_id").distinct()
+    users = used.groupBy("report_id").agg(F.count("*").alias("users"))
+    portions = used.withColumn("portions", F.ceil(F.count("*").over(Window.partitionBy("user_id")) / USER_PORTION))
+    each = portions.select("user_id", "report_id", F.explode(F.sequence(F.lit(0).cast("long"), F.col("portions") - 1)).alias("portion"))
+    others = portions.select("user_id", F.col("report_id").alias("related_id"),
+                             F.pmod(F.xxhash64("report_id"), "portions").alias("portion"))
+    shared = (each.join(others, ["user_id", "portion"]).where("report_id < related_id")
+              .groupBy("report_id", "related_id").agg(F.count("*").alias("shared_users")))
+    both = shared.unionByName(shared.select(F.col("related_id").alias("report_id"), F.col("report_id").alias("related_id"), "shared_users"))
+    either = F.col("users") + F.col("related_users") - F.col("shared_users")
+    ranked = Window.partitionBy("report_id").orderBy(F.desc("overlap"), F.desc("shared_users"), "related_id")
+    return (both.join(users, "report_id")
+            .join(users.select(F.col("report_id").alias("related_id"), F.col("users").alias("related_users")), "related_id")
+            .withColumn("overlap", F.col("shared_users") / either).withColumn("rank", F.row_number().over(ranked))
+            .where(F.col("rank") <= top).select("report_id", "rank", "related_id", "shared_users", "overlap"))
+
+
+def clean_catalog(catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(one listing per report id, all other listings unchanged).
+
+    The first listing with a title is kept, or the first of all if none has one; its title loses outer spaces.
+    """
+    title = F.nullif(strip_spaces("title"), F.lit(""))
+    order = F.struct(title.isNull().alias("untitled"), "catalog_pos")
+    chosen = catalog.groupBy("report_id").agg(F.min(order)["catalog_pos"].alias("catalog_pos"))
+    clean = catalog.join(chosen, ["report_id", "catalog_pos"], "left_semi")
+    return (clean.select("catalog_pos", "report_id", title.alias("title")),
+            catalog.join(chosen, ["report_id", "catalog_pos"], "left_anti").select("catalog_pos", "report_id", "title"))

@@ -6,7 +6,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kpiloom.operators import analytics, approx
+from kpiloom.config import SALES_CHANNELS
+from kpiloom.functions import sql
+from kpiloom.functions.periods import month_end, month_start
+from kpiloom.operators import analytics, approx, trends
+from kpiloom.sources.schemas import TEAM_KEY
 from kpiloom.sources.tables import Inputs
 
 
@@ -54,3 +58,50 @@ def approx_production_quantiles(spark: SparkSession, base_dir: str) -> DataFrame
 def approx_active_agents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated distinct selling agents per branch and month."""
     return approx.approx_active_agents(Inputs(spark, base_dir).premium_bookings)
+
+
+def premium_restatement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Premium per team and month as booked, beside that of the agents who are in the team today."""
+    t = Inputs(spark, base_dir)
+    return trends.premium_restatement(t.premium_bookings, t.agent_roster)
+
+
+def month_close_completeness(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of each sale month's premium recorded by each day after month end."""
+    return trends.month_close_completeness(Inputs(spark, base_dir).premium_bookings)
+
+
+def premium_change_drivers(spark: SparkSession, base_dir: str, month: int = 202506) -> DataFrame:
+    """Each branch's year-over-year change in gross premium, by agents kept, gained and lost."""
+    return trends.premium_change_drivers(Inputs(spark, base_dir).premium_bookings, month)
+
+
+def agent_retention(spark: SparkSession, base_dir: str, as_of: date = date(2025, 6, 15)) -> DataFrame:
+    """Agents of each hire month still on the books after every further whole month."""
+    return trends.agent_retention(Inputs(spark, base_dir).agent_roster, as_of)
+
+
+CHANNEL_MEASURES = """
+    SELECT *, 0 AS active_agents, 0 AS headcount
+    FROM (SELECT {team}, gross_premium FROM team_performance(:first, :last, '{channel}'))
+    UNION ALL SELECT {team}, 0, in_band_agents, 0 FROM team_performance(:first, :last, '{channel}', lower => 0)
+    UNION ALL SELECT {team}, 0, 0, headcount FROM team_roster(:first, :first, '{channel}')"""
+
+TEAM_PRODUCTIVITY = """
+WITH teams AS (
+    SELECT {team}, CAST(sum(gross_premium) AS DECIMAL(28, 4)) AS gross_premium, sum(active_agents) AS active_agents,
+           sum(headcount) AS headcount
+    FROM ({measures}) GROUP BY {team})
+SELECT {team}, branch_label(branch_id) AS branch_name, area_label(area_id) AS area_name, gross_premium, active_agents,
+       headcount, CAST(gross_premium AS DOUBLE) / nullif(headcount, 0) AS premium_per_agent,
+       active_agents / nullif(headcount, 0) AS active_share
+FROM teams"""
+
+
+def team_productivity(spark: SparkSession, base_dir: str, month: int = 202506) -> DataFrame:
+    """Premium per agent and share of active agents per team: one SQL statement over the registered functions."""
+    sql.register(spark, base_dir)
+    team = ", ".join(("channel", *TEAM_KEY))
+    measures = "\n    UNION ALL".join(CHANNEL_MEASURES.format(team=team, channel=c) for c in SALES_CHANNELS)
+    return spark.sql(TEAM_PRODUCTIVITY.format(team=team, measures=measures),
+                     args={"first": month_start(month), "last": month_end(month)})

@@ -14,8 +14,9 @@ from kpiloom.functions.periods import month_key
 from kpiloom.functions.text import strip_spaces
 from kpiloom.operators import bookings as bk
 from kpiloom.operators.quality import clean_history
+from kpiloom.operators.usage import clean_catalog
 from kpiloom.session import new_work_dir
-from kpiloom.sources.schemas import AGENT_DIRECTORY, AGENT_HISTORY, DEDUPLICATED_BOOKINGS, PREMIUM_BOOKINGS
+from kpiloom.sources.schemas import AGENT_DIRECTORY, AGENT_HISTORY, DEDUPLICATED_BOOKINGS, PREMIUM_BOOKINGS, REPORT_CATALOG
 from kpiloom.sources.store import CommittedTable
 from kpiloom.sources.tables import Inputs
 
@@ -90,3 +91,13 @@ def history_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     table = CommittedTable(spark, f"{out}/history", AGENT_HISTORY, partition_by=("month_key",))
     table.write(clean_history(Inputs(spark, base_dir).agent_history))
     return table.read()
+
+
+def report_catalog_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """A report catalog with one listing per report id; surplus listings are quarantined unchanged."""
+    out = out_dir or new_work_dir(spark, "report_catalog_ingest")
+    clean, surplus = clean_catalog(Inputs(spark, base_dir).report_catalog)
+    CommittedTable(spark, f"{out}/quarantine", REPORT_CATALOG).write(surplus)
+    table = CommittedTable(spark, f"{out}/catalog", REPORT_CATALOG)
+    table.write(clean)
+    return table.read()

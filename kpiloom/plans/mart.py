@@ -14,8 +14,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiloom.config import (BOOKING_KPIS, ENGLISH_LABELS, HEADCOUNT_KPI, SALES_CHANNELS,
-                            SUPERVISOR_CHANNEL, SUPERVISOR_KPI, UnitLabels)
+from kpiloom.config import (BOOKING_KPIS, CHINESE_EXPORT, ENGLISH_LABELS, HEADCOUNT_KPI, SALES_CHANNELS,
+                            SUPERVISOR_CHANNEL, SUPERVISOR_KPI, ExportLabels, UnitLabels)
 from kpiloom.functions.periods import (is_day_key, key_of_day, key_of_month, lookback_month,
                                        month_spine, year_to_date_months)
 from kpiloom.operators import mart, rollup
@@ -241,3 +241,17 @@ def kpi_wide_view(spark: SparkSession, base_dir: str) -> DataFrame:
     """The stored table with one row per unit and period and a column pair per KPI."""
     return mart.kpi_wide_view(_store(spark, base_dir))
 
+
+def mart_period_history(spark: SparkSession, base_dir: str, unit: dict[str, str | None] | None = None,
+                        kpi: str | None = None) -> DataFrame:
+    """Every stored period of each unit and KPI, or of those chosen, with month-over-month change."""
+    return mart.mart_period_history(_store(spark, base_dir), unit, kpi)
+
+
+def mart_label_export(spark: SparkSession, base_dir: str, labels: ExportLabels = CHINESE_EXPORT,
+                      out_dir: str | None = None) -> DataFrame:
+    """The stored table written under the labels and column names that existing reports read."""
+    rows = mart.mart_label_export(_store(spark, base_dir), labels)
+    table = CommittedTable(spark, out_dir or new_work_dir(spark, "mart_label_export"), rows.schema)
+    table.write(rows)
+    return table.read()

@@ -171,3 +171,9 @@ def category_monthly_visits(spark: SparkSession, base_dir: str) -> DataFrame:
     """Visits per directory category and month over the whole log."""
     t = Inputs(spark, base_dir)
     return usage.category_monthly_visits(usage.visit_records(t.visit_log), t.report_catalog, t.category_rules)
+
+
+def related_reports(spark: SparkSession, base_dir: str, top: int = 5) -> DataFrame:
+    """For each catalogued report, the others whose users overlap most with its own."""
+    t = Inputs(spark, base_dir)
+    return usage.related_reports(usage.visit_records(t.visit_log), t.report_catalog, top)

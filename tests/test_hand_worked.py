@@ -92,9 +92,9 @@ CASES = [
      [("ghost", 201502, 1, 0), ("misc", 201502, 1, 0), ("prem_daily", 201503, 2, 0), ("prem_daily", 201512, 0, 1),
       ("quote_sum", 201505, 0, 1), ("stf_roll", 201501, 1, 0)]),
     (usage.top_reports_per_category, {"pattern": "2015"}, ["category", "rank", "report_id", "visits"],
-     [("Premium", 1, "prem_daily", 5), ("Staff", 1, "stf_roll", 1)]),
+     [("Printed", 1, "prem_daily", 5), ("Screens", 1, "stf_roll", 1)]),
     (usage.category_monthly_visits, {}, ["category", "month_key", "visits"],
-     [("Premium", 201405, 1), ("Premium", 201412, 1), ("Premium", 201503, 2), ("Staff", 201501, 1)]),
+     [("Printed", 201405, 1), ("Printed", 201412, 1), ("Printed", 201503, 2), ("Screens", 201501, 1)]),
 ]
 
 
@@ -110,10 +110,10 @@ def test_job(spark, folder, job, options, columns, expected):
 
 def test_reports_listed_twice_or_under_two_categories(spark, tmp_path):
     folder = write_inputs(spark, str(tmp_path), {
-        "report_catalog": [(1, "prem_stf", "x"), (2, "prem_stf", None), (3, "roll", "r")], "category_rules": RULES})
-    assert [tuple(r) for r in usage.catalog_conflicts(spark, folder).collect()] == [("prem_stf", 2, ["x", None])]
+        "report_catalog": [(1, "prem_roll", "x"), (2, "prem_roll", None), (3, "roll", "r")], "category_rules": RULES})
+    assert [tuple(r) for r in usage.catalog_conflicts(spark, folder).collect()] == [("prem_roll", 2, ["x", None])]
     assert sorted(tuple(r) for r in usage.multi_category_reports(spark, folder).collect()) == [
-        (1, "prem_stf", ["Premium", "Staff"]), (2, "prem_stf", ["Premium", "Staff"])]
+        (1, "prem_roll", ["Printed", "Screens"]), (2, "prem_roll", ["Printed", "Screens"])]
 
 
 def test_usage_from_text_files_and_a_second_run(spark, tmp_path):
@@ -134,7 +134,7 @@ def test_second_runs_replace_what_readers_see(spark, folder, scratch):
     for _ in range(2):
         assert usage.visit_log_parse(spark, folder, out_dir=scratch).count() == 7
         assert usage.quarantined_lines(spark, scratch).count() == 4
-        assert usage.report_directory(spark, folder, "2015", out_dir=scratch).count() == 6
+        assert usage.report_directory(spark, folder, "2015", out_dir=scratch).count() == 4
 
 
 def test_renamed_column_fails(spark, folder, tmp_path):

@@ -17,8 +17,9 @@ LOG = [("prem_daily##2015-03-01 10:00:00##u1##s=1",), ("prem_daily##2015-03-02 1
        ("prem_daily##2015-02-30 10:00:00##u1##s=8",), ("prem_daily##2015-03-01 10:00:00####s=9",)]
 CATALOG = [(1, "prem_daily", "Daily"), (2, "stf_roll", "Staff list"), (3, "quote_sum", "Summary"),
            (4, "misc", None)]
-RULES = [(1, "Premium", 1, "prem"), (1, "Premium", 2, "quote"), (2, "Staff", 1, "stf"), (2, "Staff", 2, "roll"),
-         (3, "Company", 1, "whole_"), (4, "Service desk", 1, "_desk_"), (5, "Systems", 1, "server")]
+# One report under two keywords, one category that catches nothing, one report that no keyword catches.
+RULES = [(1, "Printed", 1, "daily"), (1, "Printed", 2, "prem"), (1, "Printed", 3, "_sum"), (2, "Screens", 1, "roll"),
+         (3, "Archive", 1, "old")]
 
 
 @pytest.fixture(scope="module")
@@ -42,9 +43,8 @@ def test_usage_counts_pattern_anywhere(spark, folder, scratch):
 def test_directory_fans_out_and_keeps_empty_categories(spark, folder, scratch):
     rows = usage.report_directory(spark, folder, pattern="2015", out_dir=scratch).orderBy("entry_pos").collect()
     got = [(r.entry_pos, r.category, r.keyword, r.report_id) for r in rows]
-    assert got == [(1, "Premium", "prem", "prem_daily"), (2, "Staff", "stf", "stf_roll"),
-                   (3, "Staff", "roll", "stf_roll"), (4, "Company", None, None),
-                   (5, "Service desk", None, None), (6, "Systems", None, None)]
+    assert got == [(1, "Printed", "daily", "prem_daily"), (2, "Printed", "prem", "prem_daily"),
+                   (3, "Screens", "roll", "stf_roll"), (4, "Archive", None, None)]
     assert rows[0].href == "frameset?__report=report/prem_daily.rptdesign"
     assert "Daily" in rows[0].label and "5" in rows[0].label
 
