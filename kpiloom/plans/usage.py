@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import time
+import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +16,7 @@ from kpiloom.session import new_work_dir
 from kpiloom.sources.schemas import REPORT_CATALOG, VISIT_LOG
 from kpiloom.sources.store import WHOLE, CommittedTable
 from kpiloom.sources.tables import Inputs
-from kpiloom.sources.text import USAGE_FILE, write_lines
+from kpiloom.sources.text import write_lines
 
 DEFAULT_PATTERN = "2025"
 
@@ -33,28 +35,25 @@ def report_usage(spark: SparkSession, base_dir: str, pattern: str = DEFAULT_PATT
                  out_dir: str | None = None) -> DataFrame:
     """Visits per catalogued report for matching log lines, plus the ``##`` usage file.
 
-    The rows are written once as a table; the usage file (one unquoted
-    ``report_id##title##visits`` line per report, in catalog order) is written from
-    that table, and the returned frame reads the table back. Each run adds a version of
-    both; ``usage_file_path`` gives the newest file.
+    The rows are written once; the usage file (one unquoted ``report_id##title##visits`` line
+    per report, in catalog order) is written from them. Each run adds a version of both, which readers
+    see once both are complete; ``usage_file_path`` gives the newest file.
     """
     t = Inputs(spark, base_dir)
     out = out_dir or new_work_dir(spark, "report_usage")
-    table = CommittedTable(spark, f"{out}/table", REPORT_USAGE)
-    version = os.path.basename(table.write(usage.report_usage(t.visit_log, t.report_catalog, pattern)))
-    rows = table.read()
+    version = f"{time.time_ns()}-{uuid.uuid4().hex[:8]}"
+    path = f"{out}/table/{version}"
+    usage.report_usage(t.visit_log, t.report_catalog, pattern).write.parquet(path)
+    rows = spark.read.schema(REPORT_USAGE).parquet(path)
     write_lines(usage.usage_lines(rows), f"{out}/usage_file/{version}")
-    _usage_files(spark, out).adopt(f"{out}/usage_file/{version}")
+    CommittedTable(spark, f"{out}/table", REPORT_USAGE).adopt(path)
     return rows
 
 
-def _usage_files(spark: SparkSession, out_dir: str) -> CommittedTable:
-    return CommittedTable(spark, f"{out_dir}/usage_file", USAGE_FILE)
-
-
 def usage_file_path(spark: SparkSession, out_dir: str) -> str:
     """The usage file that the last complete ``report_usage`` run wrote to ``out_dir``."""
-    return _usage_files(spark, out_dir).committed()[WHOLE]
+    path = CommittedTable(spark, f"{out_dir}/table", REPORT_USAGE).committed()[WHOLE]
+    return f"{out_dir}/usage_file/{os.path.basename(path)}"
 
 
 def report_directory(spark: SparkSession, base_dir: str, pattern: str = DEFAULT_PATTERN,

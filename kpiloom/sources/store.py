@@ -1,24 +1,16 @@
 """Tables whose readers only ever see complete writes.
 
-A ``CommittedTable`` is a folder holding data folders and a commit log. Every write
-goes to a fresh data folder; only after Spark has committed that folder is a record
-appended to the log. Readers take, per part, the newest committed folder. So:
+Every write goes to a fresh folder. Once Spark has committed that folder, a small file names the folders that
+make up the table from then on; readers follow the newest such file. So a reader never sees half a write, a job
+never overwrites what it reads, and a stopped write leaves a folder that nobody looks at.
 
-* a reader never sees a half-written version, and the previous version stays
-  readable until the new one is complete;
-* a job never overwrites the files it is reading (read version n, write version n+1);
-* nothing is deleted: a stopped write leaves an uncommitted folder nobody reads.
-
-A table is either replaced whole (part ``"all"``) or built from independent parts,
-such as one part per month for resumable backfills.
-
-The log is a series of folders. Once one holds ``LOG_FILES`` commits, the next commit opens a new
-one that starts with the current parts, so readers open few files however many commits there were.
-A table takes one writer at a time.
+A table is either replaced whole (part ``"all"``) or built from independent parts, such as one part per month for
+resumable backfills. It takes one writer at a time.
 """
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 
@@ -26,15 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_LOG_SCHEMA = T.StructType([
-    T.StructField("part", T.StringType()),
-    T.StructField("path", T.StringType()),
-    T.StructField("seq", T.LongType()),
-])
-
 WHOLE = "all"
-# Commits after which the log starts a new folder.
-LOG_FILES = 50
 
 
 class CommittedTable:
@@ -52,10 +36,6 @@ class CommittedTable:
         self.partition_by = tuple(partition_by)
         self.part_column = part_column
 
-    @property
-    def log_dir(self) -> str:
-        return f"{self.root}/_commits"
-
     def write(self, df: DataFrame, part: str = WHOLE) -> str:
         """Write ``df`` as the new content of ``part`` and commit it; returns its folder."""
         return self.write_parts(df, [part])
@@ -73,51 +53,42 @@ class CommittedTable:
         self._commit(path, parts)
         return path
 
-    def _names(self, folder: str) -> list[str]:
-        """Names in a folder, sorted; none if it doesn't exist."""
+    def _files(self):
+        """The versions' folder, the file system it is on, and the file names in it, oldest first."""
         context = self.spark.sparkContext
-        path = context._jvm.org.apache.hadoop.fs.Path(folder)
-        files = path.getFileSystem(context._jsc.hadoopConfiguration())
-        return sorted(f.getPath().getName() for f in files.listStatus(path)) if files.exists(path) else []
-
-    def _log(self) -> tuple[int, int]:
-        """Number of the newest log folder with a commit (0: none) and its number of commits."""
-        for name in reversed([n for n in self._names(self.log_dir) if n.isdigit()]):
-            commits = sum(f.startswith("part-") for f in self._names(f"{self.log_dir}/{name}"))
-            if commits:
-                return int(name), commits
-        return 0, 0
+        folder = context._jvm.org.apache.hadoop.fs.Path(f"{self.root}/_versions")
+        files = folder.getFileSystem(context._jsc.hadoopConfiguration())
+        names = [f.getPath().getName() for f in files.listStatus(folder)] if files.exists(folder) else []
+        return folder, files, sorted(n for n in names if n.endswith(".json"))
 
     def _commit(self, path: str, parts: list[str]) -> None:
-        """Append one record file; it appears whole or not at all."""
-        seq, (number, commits) = time.time_ns(), self._log()
-        records = [(part, path, seq) for part in parts]
-        if not number or commits >= LOG_FILES:
-            records = [(part, at, own) for part, (own, at) in self._current().items()] + records
-            number += 1
-        (self.spark.createDataFrame(records, _LOG_SCHEMA).coalesce(1).write.mode("append")
-         .json(f"{self.log_dir}/{number:09d}"))
+        """Make ``path`` the content of ``parts``; the new version appears whole or not at all."""
+        current = ({} if WHOLE in parts else self.committed()) | dict.fromkeys(parts, path)
+        folder, files, names = self._files()
+        number = int(names[-1].removesuffix(".json")) + 1 if names else 1
+        new_path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        draft, final = new_path(folder, f"{uuid.uuid4().hex}.draft"), new_path(folder, f"{number:09d}.json")
+        out = files.create(draft, False)
+        out.write(json.dumps(current).encode())
+        out.close()
+        if files.exists(final) or not files.rename(draft, final):
+            raise RuntimeError(f"{self.root} was written by another job at the same time")
 
     def committed(self) -> dict[str, str]:
-        """The folder currently holding each part (a few rows of metadata).
+        """The folder currently holding each part.
 
-        A whole-table commit supersedes every earlier commit; parts committed after
-        it override their own values of ``part_column`` within it.
+        A write of the whole table supersedes all parts; parts written after it override their own values of
+        ``part_column`` within it.
         """
-        return {part: path for part, (_, path) in self._current().items()}
-
-    def _current(self) -> dict[str, tuple[int, str]]:
-        """Commit time and folder of each part."""
-        number, _ = self._log()
-        if not number:
+        folder, files, names = self._files()
+        if not names:
             return {}
-        log = self.spark.read.schema(_LOG_SCHEMA).json(f"{self.log_dir}/{number:09d}")
-        current: dict[str, tuple[int, str]] = {}
-        for seq, part, path in sorted((r["seq"], r["part"], r["path"]) for r in log.collect()):
-            if part == WHOLE:
-                current = {}
-            current[part] = (seq, path)
-        return current
+        jvm = self.spark.sparkContext._jvm
+        stream = files.open(jvm.org.apache.hadoop.fs.Path(folder, names[-1]))
+        try:
+            return json.loads(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
 
     def read(self) -> DataFrame:
         """The table as of its latest commits, read with its declared schema."""

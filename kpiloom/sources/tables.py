@@ -27,14 +27,17 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """
     path, schema = table_path(base_dir, name), TABLES[name]
     try:
-        stored = {c.lower() for c in spark.read.parquet(path).columns}
+        stored = spark.read.parquet(path)
     except AnalysisException as error:
         if name not in TEXT_TABLES or error.getCondition() != "PATH_NOT_FOUND":
             raise
         return TEXT_TABLES[name](spark, f"{base_dir.rstrip('/')}/{name}.txt")
-    missing = [c for c in schema.names if c not in stored]
+    types = {f.name.lower(): f.dataType for f in stored.schema}
+    missing = [c for c in schema.names if c not in types]
     if missing:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+    if all(types[f.name] == f.dataType for f in schema):
+        return stored.select(*schema.names)
     return spark.read.schema(schema).parquet(path)
 
 

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 from pyspark.sql import types as T
 
-from kpiloom.sources import store
 from kpiloom.sources.store import CommittedTable
 
 SCHEMA = T.StructType([T.StructField("k", T.IntegerType()), T.StructField("v", T.StringType())])
@@ -40,18 +40,17 @@ def test_empty_write_commits_an_empty_version(spark, scratch):
     assert table.read().count() == 0
 
 
-def test_the_log_starts_anew_with_the_current_parts(spark, scratch, monkeypatch):
-    monkeypatch.setattr(store, "LOG_FILES", 3)
+def test_parts_override_the_whole_table(spark, scratch):
     table = CommittedTable(spark, scratch, SCHEMA, part_column="k")
     table.write(spark.createDataFrame([(0, "old"), (1, "old"), (9, "kept")], SCHEMA))
     for i in range(8):
         table.write(spark.createDataFrame([(i % 2, f"v{i}")], SCHEMA), part=str(i % 2))
-    logs = sorted(os.listdir(table.log_dir.removeprefix("file:")))
-    assert len(logs) == 3
     assert sorted(tuple(r) for r in table.read().collect()) == [(0, "v6"), (1, "v7"), (9, "kept")]
-    # A log folder whose first commit never finished is passed over.
-    os.mkdir(f"{table.log_dir.removeprefix('file:')}/{len(logs) + 1:09d}")
+    # A version that was being written when its job stopped is passed over.
+    (Path(scratch) / "_versions" / "stopped.draft").write_text("{")
     assert set(table.committed()) == {"all", "0", "1"}
+    table.write(spark.createDataFrame([(5, "new")], SCHEMA))
+    assert [tuple(r) for r in table.read().collect()] == [(5, "new")]
 
 
 def test_a_large_month_is_written_by_several_tasks(spark, scratch):
