@@ -48,7 +48,7 @@ def _sample(k: int) -> Column:
 
 
 def signatures(texts: DataFrame, keys: list[str]) -> DataFrame:
-    """``keys`` and ``samples`` (an array of doubles) of the texts, one row per value of the keys."""
+    """``keys`` and ``samples`` (a 32-bit hash of each least value) of the texts, one row per value of the keys."""
     hashed = texts.select(*keys, F.sort_array(F.transform(words(F.col("text")), lambda w: F.xxhash64(w))).alias("own"))
     own = F.col("own")
     starts = F.filter(F.transform(own, lambda h, i: F.when((i == 0) | (h != F.get(own, i - 1)), i)),
@@ -62,7 +62,7 @@ def signatures(texts: DataFrame, keys: list[str]) -> DataFrame:
                           (F.col("w.n") * F.lit(MARGIN * 4096) / F.col("w.all")).alias("bound"))
     least = [F.min(_sample(k)).alias(f"s{k}") for k in range(SAMPLES)]
     return rows.groupBy(*keys).agg(*least).select(
-        *keys, F.array(*[F.coalesce(f"s{k}", F.lit(NO_WORDS)) for k in range(SAMPLES)]).alias("samples"))
+        *keys, F.array(*[F.hash(F.coalesce(f"s{k}", F.lit(NO_WORDS))) for k in range(SAMPLES)]).alias("samples"))
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -72,8 +72,7 @@ def likeness(a: Column, b: Column) -> Column:
 
 def printed(samples: Column) -> Column:
     """The samples as text, eight hexadecimal digits each."""
-    return F.lower(F.array_join(F.transform(
-        samples, lambda x: F.lpad(F.hex(F.xxhash64(x).bitwiseAND(F.lit(0xFFFFFFFF))), 8, "0")), ""))
+    return F.lower(F.array_join(F.transform(samples, lambda x: F.substring(F.lpad(F.hex(x), 16, "0"), 9, 8)), ""))
 
 
 def followers(docs: DataFrame) -> DataFrame:
