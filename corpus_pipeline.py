@@ -4,8 +4,8 @@
 session, the documents its predecessor kept and the folder, and returns a DataFrame that is written as
 Parquet and read again for the next one. All but the last return the columns of the documents.
 
-Repeated rows of one document count as its copies, and one row of them stays. Rows without an id can't
-be told apart and go with the near duplicates. An empty table gives no sequences.
+Documents are told apart by id and text together, so rows without an id and different texts of one id are
+documents like any other. Repeated rows count as copies, and one of them stays. An empty table gives no sequences.
 """
 
 from __future__ import annotations
@@ -34,13 +34,15 @@ def keep_good(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates: the one with the least id."""
-    groups = simhash.near_duplicates(docs, shingle=3, distance=2)
-    first = saved(groups.where("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias("rows")), "first-documents")
-    kept = docs.join(first.where("rows = 1"), "doc_id", "left_semi")
+    """Keep one document of each group of near duplicates."""
+    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+    groups = simhash.near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text"), shingle=3, distance=2)
+    first = saved(groups.where("doc_id = component_id").groupBy(F.col("doc_id").alias("row_key"))
+                  .agg(F.count("*").alias("rows")), "first-documents")
+    kept = keyed.join(first.where("rows = 1"), "row_key", "left_semi")
     repeated = first.where("rows > 1")
     if not repeated.isEmpty():
-        kept = kept.unionByName(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+        kept = kept.unionByName(keyed.join(repeated, "row_key", "left_semi").dropDuplicates(["row_key"]))
     return kept.select(*COLUMNS)
 
 
