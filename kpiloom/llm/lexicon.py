@@ -14,8 +14,8 @@ are encoded whole. Repeated rows give equal results; other columns are left alon
 from __future__ import annotations
 
 import functools
+import io
 import os
-import tempfile
 import uuid
 from collections.abc import Iterable, Iterator
 from itertools import chain
@@ -27,7 +27,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kpiloom.llm import bytebpe
+from kpiloom.llm.shared import saved
 from kpiloom.llm.textbytes import chunks
+from kpiloom.session import new_work_dir
 
 # Words a worker remembers between batches before it starts afresh.
 REMEMBERED = 400_000
@@ -104,11 +106,20 @@ def find(lexicon: dict[str, np.ndarray], words: list[bytes]) -> np.ndarray:
 
 
 def frequent_words(docs: DataFrame, max_words: int) -> list[str]:
-    """The most frequent space-separated words of all documents (``max_words`` at most)."""
-    rows = (docs.select(F.explode(F.split("text", " ")).alias("word"))
-            .groupBy("word").count().where("count > 1 and word != ''")
-            .orderBy(F.desc("count"), "word").limit(max_words).collect())
-    return [r["word"] for r in rows]
+    """The most frequent space-separated words of all documents (``max_words`` at most).
+
+    A histogram of the counts (16 steps for every doubling) gives the count from which on all words fit, so
+    that only these words come to the driver, from however many tasks.
+    """
+    counts = saved(docs.select(F.explode(F.split("text", " ")).alias("word")).groupBy("word").count()
+                   .where("count > 1 and word != ''").withColumn("step", F.floor(16 * F.log2("count"))), "word-counts")
+    fits, least = 0, None
+    for step, n in counts.groupBy("step").agg(F.count("*")).orderBy(F.desc("step")).collect():
+        fits += n
+        if fits > max_words:
+            break
+        least = step
+    return [] if least is None else [r["word"] for r in counts.where(F.col("step") >= least).select("word").collect()]
 
 
 def build(docs: DataFrame, vocabulary: str, max_words: int = 50_000) -> str:
@@ -120,11 +131,16 @@ def build(docs: DataFrame, vocabulary: str, max_words: int = 50_000) -> str:
     lexicon["ids"] = np.array(list(chain.from_iterable(ids)), np.int64)
     lexicon["bounds"] = np.cumsum([0, *map(len, ids)])
     name = f"lexicon-{uuid.uuid4().hex}.bin"
-    path = os.path.join(tempfile.mkdtemp(prefix="lexicon-"), name)
-    with open(path, "wb") as file:
-        for key in ("edge", "target", "add", "final", "root", "ids", "bounds"):
-            np.save(file, lexicon[key].astype(np.int64))
-    docs.sparkSession.sparkContext.addFile(path)
+    content = io.BytesIO()
+    for key in ("edge", "target", "add", "final", "root", "ids", "bounds"):
+        np.save(content, lexicon[key].astype(np.int64))
+    context = docs.sparkSession.sparkContext
+    path = f"{new_work_dir(docs.sparkSession, 'lexicon')}/{name}"
+    shared = context._jvm.org.apache.hadoop.fs.Path(path)
+    file = shared.getFileSystem(context._jsc.hadoopConfiguration()).create(shared, False)
+    file.write(content.getvalue())
+    file.close()
+    context.addFile(path)
     return name
 
 

@@ -30,6 +30,14 @@ def test_round_trip(docs, rows, vocabulary, expected):
         (i or -1, len(ids), ",".join(map(str, ids)), t or "") for (i, ids), (_, t) in zip(expected, rows))
 
 
+def test_only_words_that_fit_are_collected(spark):
+    text = "often " * 9 + "common " * 5 + "some " * 3 + "other " * 3 + "once"
+    docs = spark.createDataFrame([(text,), (None,)], "text string")
+    found = {n: set(lexicon.frequent_words(docs, n)) for n in (0, 1, 2, 3, 9)}
+    assert found == {0: set(), 1: {"often"}, 2: {"often", "common"}, 3: {"often", "common"},
+                     9: {"often", "common", "some", "other"}}
+
+
 def test_lexicon_numbers_words_by_place():
     words = sorted({b"ing", b"sing", b"singing", b"ring", b"r", "ä".encode(), b"ringing"})
     built = lexicon.compile_words(words)
