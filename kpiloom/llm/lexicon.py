@@ -105,14 +105,16 @@ def find(lexicon: dict[str, np.ndarray], words: list[bytes]) -> np.ndarray:
     return out
 
 
-def frequent_words(docs: DataFrame, max_words: int) -> list[str]:
+def frequent_words(docs: DataFrame, max_words: int, min_count: int = 8) -> list[str]:
     """The most frequent space-separated words of all documents (``max_words`` at most).
 
+    Words seen less than ``min_count`` times are left out; merging them costs less than counting them further.
     A histogram of the counts (16 steps for every doubling) gives the count from which on all words fit, so
     that only these words come to the driver, from however many tasks.
     """
-    counts = saved(docs.select(F.explode(F.split("text", " ")).alias("word")).groupBy("word").count()
-                   .where("count > 1 and word != ''").withColumn("step", F.floor(16 * F.log2("count"))), "word-counts")
+    counts = (docs.select(F.explode(F.split("text", " ")).alias("word")).groupBy("word").count()
+              .where((F.col("count") >= min_count) & (F.col("word") != "")))
+    counts = saved(counts.withColumn("step", F.floor(16 * F.log2("count"))), "word-counts")
     fits, least = 0, None
     for step, n in counts.groupBy("step").agg(F.count("*")).orderBy(F.desc("step")).collect():
         fits += n

@@ -33,7 +33,7 @@ def test_round_trip(docs, rows, vocabulary, expected):
 def test_only_words_that_fit_are_collected(spark):
     text = "often " * 9 + "common " * 5 + "some " * 3 + "other " * 3 + "once"
     docs = spark.createDataFrame([(text,), (None,)], "text string")
-    found = {n: set(lexicon.frequent_words(docs, n)) for n in (0, 1, 2, 3, 9)}
+    found = {n: set(lexicon.frequent_words(docs, n, min_count=2)) for n in (0, 1, 2, 3, 9)}
     assert found == {0: set(), 1: {"often"}, 2: {"often", "common"}, 3: {"often", "common"},
                      9: {"often", "common", "some", "other"}}
 
