@@ -2,7 +2,7 @@
 
 The most frequent words of the corpus are encoded once and compiled into a minimal acyclic
 transducer: words that end alike share their states, and the numbers on a word's path add up to
-its place in the list of outputs. The automaton is one file of flat arrays that every Python worker
+its place in the list of outputs. The automaton is one file of flat arrays that every worker process
 maps into memory. A task looks up each different word of its batch there; words outside the lexicon
 are merged exactly with the tokenizer's own ranks. The ids are therefore those of the tokenizer,
 whatever the lexicon holds; it only saves merging.
