@@ -1,9 +1,14 @@
 """Web archives packaged as ZIP files: writing, and reading records by byte ranges.
 
 A package holds stored (uncompressed) members: ``archive/data.warc.gz`` with one gzip member per WARC
-record, and ``indexes/index.cdxj`` with the place of every record in it. The reader never unpacks the
-ZIP: from the end of the file it parses the end record (with its ZIP64 extension), the central
-directory and the members' local headers, then reads the index and any record by its byte range.
+record, and ``indexes/index.cdxj`` with the place of every record in it. Tasks write packages record by
+record, so their size isn't bound by memory. The reader never unpacks or loads a package: from the end of
+the file it parses the end record (with its ZIP64 extension), the central directory and the members' local
+headers, then the index. The places of all records are dealt out, and each task reads its records by their
+byte ranges, so one large package is read by many tasks.
+
+Packages lie in a folder that all executors share. A task that runs again writes new files; only those of
+finished tasks are listed.
 
 Equal payloads of a thousand bytes or more are stored once: the page with the largest id becomes the
 ``response`` record, the others are ``revisit`` records that refer to it and keep only the HTTP header.
@@ -16,22 +21,28 @@ page with its payload has one. An empty table gives no packages.
 from __future__ import annotations
 
 import hashlib
-import io
 import json
 import struct
+import uuid
 import zipfile
 import zlib
 from collections.abc import Callable, Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kpiloom.llm.shared import saved
+from kpiloom.session import new_work_dir
 
 DATA, INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
-# Payload bytes after which a package is closed.
-PACKAGE_BYTES = 16 << 20
+# Bytes after which a package is closed, and stretch of a package that one task reads.
+PACKAGE_BYTES = 1 << 30
+SHARE_BYTES = 32 << 20
+# Payload bytes after which rows are passed on.
+BATCH_BYTES = 4 << 20
 MIN_REVISIT_BYTES = 1000
 
 Read = Callable[[int, int], bytes]
@@ -62,19 +73,25 @@ def parse(raw: bytes) -> dict:
     return fields | {"http": dict(x.split(": ", 1) for x in http.decode().split("\r\n")[1:]), "payload": payload}
 
 
-def package(records: list[tuple[str, bytes]]) -> bytes:
-    """A ZIP file of (record id, WARC record) pairs and their index."""
-    data, index = io.BytesIO(), []
-    for key, raw in records:
+class Package:
+    """A ZIP file of WARC records and their index, written from front to back."""
+
+    def __init__(self, out: BinaryIO):
+        self.zip = zipfile.ZipFile(out, "w", zipfile.ZIP_STORED)
+        self.data = self.zip.open(DATA, "w", force_zip64=True)
+        self.size, self.index = 0, []
+
+    def add(self, key: str, raw: bytes) -> None:
         packer = zlib.compressobj(1, zlib.DEFLATED, 31)
-        start = data.tell()
-        data.write(packer.compress(raw) + packer.flush())
-        index.append(json.dumps({"id": key, "offset": start, "length": data.tell() - start}))
-    out = io.BytesIO()
-    with zipfile.ZipFile(out, "w", zipfile.ZIP_STORED) as archive:
-        archive.writestr(DATA, data.getbuffer())
-        archive.writestr(INDEX, "\n".join(index))
-    return out.getvalue()
+        packed = packer.compress(raw) + packer.flush()
+        self.data.write(packed)
+        self.index.append(json.dumps({"id": key, "offset": self.size, "length": len(packed)}))
+        self.size += len(packed)
+
+    def close(self) -> None:
+        self.data.close()
+        self.zip.writestr(INDEX, "\n".join(self.index))
+        self.zip.close()
 
 
 def _wide(extra: bytes, values: list[int]) -> list[int]:
@@ -123,14 +140,19 @@ def index(read: Read, size: int) -> list[tuple[str, int, int]]:
     return [(e["id"], first + e["offset"], e["length"]) for e in map(json.loads, lines)]
 
 
-def records(read: Read, size: int) -> Iterator[dict]:
-    """Every record of a package, each read by its own byte range."""
-    for _, start, length in index(read, size):
-        yield parse(zlib.decompress(read(start, length), 31))
+def _opened(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path as Spark writes it, and the path there."""
+    scheme, colon, rest = path.partition(":")
+    if not colon or scheme == "file":
+        return fs.LocalFileSystem(), "/" + (rest if colon else path).lstrip("/")
+    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")
 
 
-def write(pages: DataFrame, date: str = "2000-01-01T00:00:00Z") -> DataFrame:
-    """Archive the pages (page_id, url, html) into packages; returns them as (content, n_records)."""
+def write(pages: DataFrame, folder: str | None = None, date: str = "2000-01-01T00:00:00Z",
+          package_bytes: int = PACKAGE_BYTES) -> DataFrame:
+    """Archive the pages (page_id, url, html) into packages in ``folder``, by default a new one in the
+    session's shared folder; returns their ``path`` and ``n_records``."""
+    folder = folder or new_work_dir(pages.sparkSession, "packages")
     html = F.coalesce("html", F.lit(""))
     pages = pages.select("page_id", "url", html.alias("html"), F.sha1(html).alias("digest"))
     shared = saved(pages.where(F.octet_length("html") >= MIN_REVISIT_BYTES)
@@ -138,27 +160,48 @@ def write(pages: DataFrame, date: str = "2000-01-01T00:00:00Z") -> DataFrame:
                    .where("n > 1").drop("n"), "payloads")
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own: list[tuple[str, bytes]] = []
-        held = 0
+        system, root = _opened(folder)
+        own = None
 
         def closed() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays(
-                [pa.array([package(own)], pa.binary()), pa.array([len(own)])], ["content", "n_records"])
+            own.close()
+            out.close()
+            return pa.RecordBatch.from_arrays([pa.array([f"{folder}/{name}"]), pa.array([len(own.index)])], ["path", "n_records"])
 
         for batch in batches:
             for page_id, url, text, digest, keeper in zip(*(c.to_pylist() for c in batch.columns)):
+                if own is None:
+                    system.create_dir(root)
+                    name = f"{uuid.uuid4().hex}.wacz"
+                    out = system.open_output_stream(f"{root}/{name}")
+                    own = Package(out)
                 refers_to = None if keeper is None or keeper == page_id else keeper
-                payload = text.encode()
-                own.append((str(page_id), record(page_id, url, payload, digest, refers_to, date)))
-                held += len(own[-1][1])
-                if held >= PACKAGE_BYTES:
+                own.add(str(page_id), record(page_id, url, text.encode(), digest, refers_to, date))
+                if own.size >= package_bytes:
                     yield closed()
-                    own, held = [], 0
+                    own = None
         if own:
             yield closed()
 
     return saved(pages.join(shared, "digest", "left").select("page_id", "url", "html", "digest", "keeper")
-                 .mapInArrow(packed, "content binary, n_records long"), "archives")
+                 .mapInArrow(packed, "path string, n_records long"), "archives")
+
+
+def places(packages: DataFrame) -> DataFrame:
+    """Where every record of the packages (``path``) lies: path, id, start and length in bytes."""
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path in batch.column("path").to_pylist():
+                system, name = _opened(path)
+                with system.open_input_file(name) as file:
+                    found = index(lambda start, length: file.read_at(length, start), file.size())
+                for at in range(0, len(found), 10_000):
+                    ids, starts, lengths = zip(*found[at:at + 10_000])
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([path] * len(ids)), pa.array(ids), pa.array(starts), pa.array(lengths)],
+                        ["path", "id", "start", "length"])
+
+    return packages.select("path").mapInArrow(listed, "path string, id string, start long, length long")
 
 
 def _urn(value: str | None) -> int | None:
@@ -166,30 +209,42 @@ def _urn(value: str | None) -> int | None:
     return int(text) if text else None
 
 
+def _row(r: dict) -> tuple:
+    response = r["WARC-Type"] == "response"
+    return (_urn(r["WARC-Record-ID"]), r["WARC-Target-URI"], r["WARC-Type"], _urn(r.get("WARC-Refers-To")),
+            len(r["payload"]) if response else int(r["http"]["Content-Length"]),
+            hashlib.sha1(r["payload"]).hexdigest() if response else r["WARC-Payload-Digest"].removeprefix("sha1:"),
+            r["payload"])
+
+
 def read(packages: DataFrame) -> DataFrame:
-    """The records of packages given as a binary column ``content`` (as Spark's binaryFile source
-    has it): page_id, url, record_type, refers_to, payload_bytes, payload_digest, payload."""
-    def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The records of packages given by their ``path`` (as ``write`` and Spark's binaryFile source have it):
+    page_id, url, record_type, refers_to, payload_bytes, payload_digest, payload."""
+    def fetched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current = file = None
+        rows, held = [], 0
         for batch in batches:
-            for content in batch.column("content"):
-                view = memoryview(content.as_buffer())
-                rows = []
-                for r in records(lambda start, length: bytes(view[start:start + length]), len(view)):
-                    kind = r["WARC-Type"]
-                    digest = (hashlib.sha1(r["payload"]).hexdigest() if kind == "response"
-                              else r["WARC-Payload-Digest"].removeprefix("sha1:"))
-                    size = len(r["payload"]) if kind == "response" else int(r["http"]["Content-Length"])
-                    rows.append((_urn(r["WARC-Record-ID"]), r["WARC-Target-URI"], kind,
-                                 _urn(r.get("WARC-Refers-To")), size, digest, r["payload"]))
-                    if len(rows) == 1000:
-                        yield _rows(rows)
-                        rows = []
-                if rows:
+            for path, start, length in zip(*(c.to_pylist() for c in batch.columns)):
+                if path != current:
+                    if file:
+                        file.close()
+                    system, name = _opened(path)
+                    current, file = path, system.open_input_file(name)
+                rows.append(_row(parse(zlib.decompress(file.read_at(length, start), 31))))
+                held += len(rows[-1][-1])
+                if held >= BATCH_BYTES or len(rows) == 1000:
                     yield _rows(rows)
-
-    return packages.select("content").mapInArrow(
-        unpacked, "page_id long, url string, record_type string, refers_to long, payload_bytes long, "
-                  "payload_digest string, payload binary")
+                    rows, held = [], 0
+        if file:
+            file.close()
+        if rows:
+            yield _rows(rows)
+
+    share = F.floor(F.col("start") / SHARE_BYTES)
+    return (places(packages).repartition("path", share).sortWithinPartitions("path", "start")
+            .select("path", "start", "length").mapInArrow(
+                fetched, "page_id long, url string, record_type string, refers_to long, payload_bytes long, "
+                         "payload_digest string, payload binary"))
 
 
 def _rows(rows: list[tuple]) -> pa.RecordBatch:

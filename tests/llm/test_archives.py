@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import io
+import random
 import zipfile
+import zlib
 from hashlib import sha1
 
 from kpiloom.llm import archives
@@ -26,6 +28,28 @@ def test_round_trip(spark):
     assert archives.read(archives.write(spark.createDataFrame([], PAGES))).count() == 0
 
 
+def test_records_are_read_by_byte_ranges(spark, tmp_path):
+    noise = random.Random(5)
+    pages = [(i, f"u{i}", noise.randbytes(3000).hex()) for i in range(400)]
+    packages = archives.write(spark.createDataFrame(pages, PAGES).coalesce(1), str(tmp_path / "new"), package_bytes=300_000)
+    assert packages.count() > 3 and packages.agg({"n_records": "sum"}).first()[0] == 400
+    path = packages.first()["path"]
+    fetched = []
+    with open(path, "rb") as file:
+        def read(start: int, length: int) -> bytes:
+            fetched.append(length)
+            file.seek(start)
+            return file.read(length)
+        size = file.seek(0, 2)
+        key, start, length = archives.index(read, size)[7]
+        record = archives.parse(zlib.decompress(read(start, length), 31))
+    assert record["payload"].decode() == pages[int(key)][2]
+    assert sum(fetched) < size / 2
+    # Packages found in a folder are read like those just written.
+    found = spark.read.format("binaryFile").load(str(tmp_path / "new")).select("path")
+    assert {(r.page_id, r.payload.decode()) for r in archives.read(found).collect()} == {(i, t) for i, _, t in pages}
+
+
 def test_members_of_a_zip64_file():
     out = io.BytesIO()
     with zipfile.ZipFile(out, "w", zipfile.ZIP_STORED) as file:
