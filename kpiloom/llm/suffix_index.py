@@ -6,8 +6,9 @@ one suffix in sixty or so is enough. Neighbouring passages that choose the same
 suffix is stored with the run's place and a hash of all it spans.
 
 A new batch of documents gets its own sorted array of suffixes. It is merge-scanned with the existing
-levels for keys that repeat, and levels that hold as many batches as the new one are merged with it, so
-there are never more than about log2(batches) levels.
+levels: one sort-merge pass over the keys of the new array and of every level finds those that repeat.
+Levels that hold as many batches as the new one are then merged with it, so there are never more than
+about log2(batches) levels, and a suffix is written about log2(batches) times.
 
 Repeated keys are then resolved. Where all runs of a key span the same bytes, all of their passages
 repeat. Elsewhere (at the borders of a shared passage, around an edit) each distinct run is read from
@@ -28,6 +29,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from kpiloom.llm.shared import discard, saved, saved_at
 from kpiloom.llm.textbytes import chunks, flat, mix
@@ -113,39 +115,48 @@ def suffixes(docs: DataFrame, length: int) -> DataFrame:
     return docs.select("doc", "text").mapInArrow(found, ENTRIES).sortWithinPartitions("key")
 
 
+def _keys(entries: DataFrame) -> DataFrame:
+    """One row per key of an array: its runs, and the range of the hashes of what they span."""
+    return entries.groupBy("key").agg(F.count("*").alias("runs"), F.max("again").alias("again"),
+                                      F.min("spanned").alias("low"), F.max("spanned").alias("high"))
+
+
 class SuffixIndex:
     """Levels of suffix arrays, each holding a power of two of batches."""
 
     def __init__(self, spark: SparkSession, length: int = 200):
         self.spark, self.length = spark, length
-        self.levels: list[tuple[int, DataFrame, str]] = []
+        self.levels: list[tuple[int, str]] = []  # batches and folder, largest first
         self.repeated: list[DataFrame] = []
 
-    def entries(self) -> DataFrame:
-        out = self.levels[0][1]
-        for _, level, _ in self.levels[1:]:
-            out = out.unionByName(level)
-        return out
+    def entries(self, *folders: str) -> DataFrame:
+        """The suffixes in these folders, by default those of all levels."""
+        return self.spark.read.schema(ENTRIES).parquet(*(folders or [folder for _, folder in self.levels]))
 
     def add(self, docs: DataFrame) -> DataFrame:
         """Index a batch (doc, text). Returns the keys that repeat in it or between it and the levels,
         and whether their runs span different bytes."""
-        new, path = saved_at(suffixes(docs, self.length), "suffixes")
-        both = new.withColumn("new", F.lit(True))
-        for _, level, _ in self.levels:
-            both = both.unionByName(level.withColumn("new", F.lit(False)))
-        scanned = (both.groupBy("key").agg(F.count("*").alias("runs"), F.max("new").alias("new"), F.max("again").alias("again"),
-                                           (F.min("spanned") != F.max("spanned")).alias("differ"))
-                   .where("new and (runs > 1 or again)").select("key", (F.col("differ") | F.col("again")).alias("differ")))
-        self.repeated.append(saved(scanned, "repeated-keys"))
-        size = 1
+        new, folder = saved_at(suffixes(docs, self.length), "suffixes")
+        scanned, names = _keys(new).withColumn("new", F.struct("low", "high", "again")), ["new"]
+        for _, level in self.levels:
+            names.append(f"level{len(names)}")
+            old = _keys(self.entries(level)).select("key", F.struct("low", "high", "again").alias(names[-1]))
+            scanned = scanned.join(old.hint("merge"), "key", "left")
+        met = F.filter(F.array(*names), lambda x: x.isNotNull())
+        differ = ((F.array_min(F.transform(met, lambda x: x["low"])) != F.array_max(F.transform(met, lambda x: x["high"])))
+                  | F.exists(met, lambda x: x["again"]))
+        self.repeated.append(saved(scanned.where((F.col("runs") > 1) | F.col("again") | (F.size(met) > 1))
+                                   .select("key", differ.alias("differ")), "repeated-keys"))
+        size, equal = 1, [folder]
         while self.levels and self.levels[-1][0] == size:
-            _, level, old = self.levels.pop()
-            merged, merged_path = saved_at(new.unionByName(level).sortWithinPartitions("key"), "suffixes")
-            discard(self.spark, path)
-            discard(self.spark, old)
-            new, path, size = merged, merged_path, 2 * size
-        self.levels.append((size, new, path))
+            equal.append(self.levels.pop()[1])
+            size *= 2
+        if len(equal) > 1:
+            # One scan deals the files of all these levels out to tasks; each merges its own into one array.
+            _, folder = saved_at(self.entries(*equal).sortWithinPartitions("key"), "suffixes")
+            for old in equal:
+                discard(self.spark, old)
+        self.levels.append((size, folder))
         return self.repeated[-1]
 
     def repeats(self, docs: DataFrame, keep_first: bool = False) -> DataFrame:
@@ -244,23 +255,26 @@ def _removed(size: int, repeats: list[dict] | None, length: int) -> np.ndarray:
     return np.flatnonzero(covered[1:] != covered[:-1])
 
 
-def deduplicate(docs: DataFrame, length: int = 200, batches: int = 2, keep_first: bool = False) -> DataFrame:
+def deduplicate(docs: DataFrame, length: int = 200, batches: int = 4, keep_first: bool = False) -> DataFrame:
     """The documents (all their columns) with ``kept`` (the remaining bytes), ``n_bytes``, ``n_removed``
-    and ``n_spans``. Every byte that a repeated passage of ``length`` bytes covers is removed; with
-    ``keep_first`` one occurrence of each passage stays.
+    and ``n_spans``, which replace columns of these names. Every byte that a repeated passage of ``length``
+    bytes covers is removed; with ``keep_first`` one occurrence of each passage stays.
 
     The documents are indexed in as many batches as asked for; the result does not depend on them.
     """
+    results = StructType.fromDDL("kept binary, n_bytes long, n_removed long, n_spans long")
+    added = results.names
+    names = [c for c in docs.columns if c not in added]
     text = F.coalesce("text", F.lit(""))
-    named = docs.withColumn("text", text).withColumn("doc", F.xxhash64(F.struct("doc_id", "text")))
+    named = docs.select(F.xxhash64("doc_id", text).alias("doc"), text.alias("text"),
+                        F.struct(*(F.col(f"`{c}`") for c in names if c != "text")).alias("others"))
     index = SuffixIndex(docs.sparkSession, length)
     for i in range(batches):
         index.add(named.where(F.pmod("doc", F.lit(batches)) == i))
     repeats = saved(index.repeats(named.select("doc", "text"), keep_first), "repeats")
-    for _, _, path in index.levels:
-        discard(docs.sparkSession, path)
-    joined = named.join(repeats, "doc", "left").drop("doc")
-    names = [c for c in joined.columns if c != "repeats"]
+    for _, folder in index.levels:
+        discard(docs.sparkSession, folder)
+    joined = named.join(repeats, "doc", "left").select("text", "others", "repeats")
 
     def kept(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(parts):
@@ -273,8 +287,8 @@ def deduplicate(docs: DataFrame, length: int = 200, batches: int = 2, keep_first
                             sum(edges[1::2]) - sum(edges[::2]), len(edges) // 2))
             kinds = [pa.binary(), pa.int64(), pa.int64(), pa.int64()]
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in names), *(pa.array(c, k) for c, k in zip(zip(*out), kinds))],
-                [*names, "kept", "n_bytes", "n_removed", "n_spans"])
+                [batch.column("text"), batch.column("others"), *(pa.array(c, k) for c, k in zip(zip(*out), kinds))],
+                ["text", "others", *added])
 
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in joined.schema if f.name != "repeats")
-    return joined.mapInArrow(kept, f"{fields}, kept binary, n_bytes long, n_removed long, n_spans long")
+    return joined.mapInArrow(kept, StructType([joined.schema["text"], joined.schema["others"], *results])).select(
+        *(F.col("text") if c == "text" else F.col("others")[c].alias(c) for c in names), *added)

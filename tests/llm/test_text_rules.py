@@ -7,6 +7,7 @@ from collections import Counter
 from hashlib import sha256
 
 from kpiloom.llm import line_frequency, suffix_index, weighted_samples
+from tests.llm.conftest import prose
 
 
 def test_base_measures(docs, rows):
@@ -48,11 +49,34 @@ def brute_removal(rows, length: int) -> list[tuple]:
 
 def test_repeated_passages_in_any_number_of_batches(docs, rows):
     want = brute_removal(rows, 200)
-    for batches in (1, 3):
+    for batches in (1, 5):
         got = suffix_index.deduplicate(docs, batches=batches).collect()
         assert sorted((r.doc_id or -1, r.n_bytes, r.n_removed, r.n_spans, sha256(r.kept).hexdigest()) for r in got) == want
 
 
+def test_equal_levels_merge(spark):
+    passage = " ".join(f"p{i}" for i in range(120))
+    index = suffix_index.SuffixIndex(spark)
+    sizes, found = [], []
+    for doc in range(7):
+        shared = passage if doc in (1, 5) else ""
+        batch = spark.createDataFrame([(doc, f"{prose(doc, 200)} {shared} {prose(50 + doc, 200)}")], "doc long, text string")
+        found.append(index.add(batch).count())
+        sizes.append([size for size, _ in index.levels])
+    assert sizes == [[1], [2], [2, 1], [4], [4, 1], [4, 2], [4, 2, 1]]
+    # Only the batch that brings the passage again meets it, in a level merged since.
+    assert found[5] > 0 and sum(found) == found[5]
+    assert {r.doc for r in index.entries().select("doc").distinct().collect()} == set(range(7))
+
+
+def test_other_columns_stay(spark):
+    rows = [(1, "a" * 10, 5, "x", "old", 7)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, doc int, repeats string, kept string, `a.b c` int")
+    got = suffix_index.deduplicate(docs)
+    assert got.columns == ["doc_id", "text", "doc", "repeats", "a.b c", "kept", "n_bytes", "n_removed", "n_spans"]
+    assert tuple(got.first()) == (1, "a" * 10, 5, "x", 7, b"a" * 10, 10, 0, 0)
+
+
 def test_one_occurrence_can_stay(spark):
     passage = " ".join(f"p{i}" for i in range(120))
     rows = [(i, f"start{i} {passage} {i}end") for i in range(5)]
