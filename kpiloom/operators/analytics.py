@@ -49,15 +49,39 @@ _BANDS = (("0", 1000), ("1k", 3000), ("3k", 10000), ("10k", 20000), ("20k", 3000
           ("30k", 50000), ("50k", 100000))
 
 
-def band_distribution(bookings: DataFrame) -> DataFrame:
-    """Agents per channel, month and exclusive production band."""
+def agent_bands(bookings: DataFrame) -> DataFrame:
+    """Each agent's exclusive production band per channel and sale month."""
     s = F.col("s")
     band = F.when(s < 0, F.lit("negative"))
     for label, upper in _BANDS:
         band = band.when(s < upper, F.lit(label))
     band = band.when(s <= F.lit(BAND_UPPER), F.lit("100k")).otherwise(F.lit("over_cap"))
-    return (agent_month_standard(bookings).withColumn("band", band)
-            .groupBy("channel", "month_key", "band").agg(F.count(F.lit(1)).alias("agents")))
+    return agent_month_standard(bookings).withColumn("band", band)
+
+
+def band_distribution(bookings: DataFrame) -> DataFrame:
+    """Agents per channel, month and exclusive production band."""
+    return agent_bands(bookings).groupBy("channel", "month_key", "band").agg(F.count(F.lit(1)).alias("agents"))
+
+
+def band_transitions(bookings: DataFrame) -> DataFrame:
+    """Agents per channel and month by the band they were in a month before and the one they are in now.
+
+    Every band counts once as this month's and once as the next month's previous one, so the two months meet in
+    one grouping instead of a join. Agents without production in one of the months are in band "none" there.
+    """
+    month = F.col("month_key")
+    following = F.when(month % 100 == 12, month + 89).otherwise(month + 1)
+    sides = F.array(F.struct(month.alias("month_key"), F.lit(None).cast("string").alias("from_band"), F.col("band").alias("to_band")),
+                    F.struct(following.alias("month_key"), F.col("band").alias("from_band"), F.lit(None).cast("string").alias("to_band")))
+    moves = (agent_bands(bookings).select("channel", "agent_id", F.inline(sides))
+             .groupBy("channel", "agent_id", "month_key")
+             .agg(*(F.coalesce(F.max(c), F.lit("none")).alias(c) for c in ("from_band", "to_band")))
+             .groupBy("channel", "month_key", "from_band", "to_band").agg(F.count("*").alias("agents")))
+    # A few rows per month are left: the months with production bound those reported.
+    everything, produced = Window.partitionBy(F.lit(0)), F.when(F.col("to_band") != "none", month)
+    return (moves.withColumn("first", F.min(produced).over(everything)).withColumn("last", F.max(produced).over(everything))
+            .where((month > F.col("first")) & (month <= F.col("last"))).drop("first", "last"))
 
 
 def ytd_premium_by_team(bookings: DataFrame, as_of: date) -> DataFrame:

@@ -11,7 +11,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kpiloom.functions.periods import key_of_month, month_end, month_key, month_start, prior_month
+from kpiloom.functions.periods import key_of_month, month_end, month_key, month_spine, month_start, prior_month
 from kpiloom.functions.text import strip_spaces
 from kpiloom.operators.bookings import distinct_bookings
 from kpiloom.sources.schemas import MEASURE, TEAM_KEY
@@ -104,3 +104,65 @@ def agent_retention(roster: DataFrame, as_of: date) -> DataFrame:
     return (spine.join(left.where("months IS NOT NULL"), ["channel", "hire_month", "months"], "left")
             .select("channel", "hire_month", "months", "hired", remaining.alias("remaining"))
             .withColumn("retention", F.col("remaining") / F.col("hired")))
+
+
+def agent_month_panel(history: DataFrame, roster: DataFrame, bookings: DataFrame) -> DataFrame:
+    """One row per employed agent and month: grade, unit, tenure, production and months since the last sale.
+
+    Bookings are summed per agent and month first. Snapshots and sums then share one window per agent, whose
+    frames span calendar months, so months without a snapshot or a sale need no rows of their own.
+    """
+    number = F.floor(F.col("month_key") / 100) * 12 + F.col("month_key") % 100
+    snapshots = (history.select("month_key", "agent_id", F.rtrim("agent_type").alias("agent_type"), "branch_id", "area_id")
+                 .dropDuplicates(["month_key", "agent_id"]).withColumn("snapshot", F.lit(True)))
+    sold = (distinct_bookings(bookings.where(F.col("sale_date").isNotNull())
+                              .select("booking_id", "agent_id", "sale_date", "gross_premium"))
+            .groupBy("agent_id", month_key(F.col("sale_date")).alias("month_key"))
+            .agg(F.sum("gross_premium").alias("value"), F.count("*").alias("n")))
+    months = snapshots.unionByName(sold, allowMissingColumns=True).withColumn("month", number.cast("int"))
+    agent = Window.partitionBy("agent_id").orderBy("month")
+    now, year = agent.rangeBetween(0, 0), agent.rangeBetween(-11, 0)
+    latest = F.max(F.when(F.col("n") > 0, F.col("month"))).over(agent.rangeBetween(Window.unboundedPreceding, 0))
+    panel = months.select(
+        "*", F.coalesce(F.sum("value").over(now), F.lit(0)).cast(MEASURE).alias("gross_premium"),
+        F.coalesce(F.sum("n").over(now), F.lit(0)).alias("bookings"),
+        F.coalesce(F.sum("value").over(year), F.lit(0)).cast(MEASURE).alias("gross_12m"),
+        (F.col("month") - latest).alias("months_idle")).where("snapshot")
+    return (panel.join(roster.select("agent_id", "hire_date"), "agent_id", "left")
+            .select("month_key", "agent_id", "agent_type", "branch_id", "area_id",
+                    (F.col("month") - _months(F.col("hire_date"))).cast("int").alias("tenure_months"),
+                    "gross_premium", "bookings", "gross_12m", "months_idle"))
+
+
+def month_end_forecast(bookings: DataFrame, as_of: date) -> DataFrame:
+    """Each branch's gross premium of the running month, forecast from what is recorded so far, and how the same
+    forecast would have done in the twelve months before.
+
+    A forecast adds to the premium recorded by the day of the month what the branch's earlier months typically
+    (in the median) still gained after that day, as far as was known then.
+    """
+    last = key_of_month(as_of)
+    months = month_spine(last - 100, last)
+    cutoffs = {m: month_start(m).replace(day=min(as_of.day, month_end(m).day)) for m in month_spine(last - 200, last)}
+    sale, amount, booked = F.col("sale_date"), F.col("gross_premium"), F.to_date("booked_at")
+    rows = distinct_bookings(bookings.where(sale.isNotNull() & amount.isNotNull() & (booked <= F.lit(as_of)))
+                             .select("booking_id", "branch_id", "sale_date", "booked_at", "gross_premium"))
+    # From here on there is one row per branch, sale month and day of recording.
+    days = (rows.groupBy("branch_id", month_key(sale).alias("sold"), booked.alias("booked"))
+            .agg(F.sum(amount).alias("value")))
+    cutoff = F.create_map(*(F.lit(x) for pair in cutoffs.items() for x in pair))
+    spread = days.withColumn("month_key", F.explode(F.array(*map(F.lit, months))))
+    own, month = F.col("sold") == F.col("month_key"), F.col("month_key")
+    in_time = F.col("booked") <= cutoff[F.col("sold")]
+    known = F.col("booked") <= cutoff[month]
+    part = lambda condition: F.sum(F.when(condition, F.col("value")))
+    sold = spread.groupBy("branch_id", "month_key", "sold").agg(
+        part(own & in_time).alias("recorded"), part(own).alias("actual"),
+        part(F.col("sold") == month - 100).alias("prior"),
+        F.when((F.col("sold") < month) & (F.col("sold") >= month - 100),
+               F.coalesce(part(known & ~in_time), F.lit(0))).cast("double").alias("later"))
+    return (sold.groupBy("branch_id", "month_key")
+            .agg(_sum0("recorded").alias("recorded"), F.coalesce(F.median("later"), F.lit(0.0)).alias("later"),
+                 _sum0("prior").alias("prior_value"), _sum0("actual").alias("actual"))
+            .select("branch_id", "month_key", "recorded", (F.col("recorded").cast("double") + F.col("later")).alias("forecast"),
+                    "prior_value", F.when(month != last, F.col("actual")).alias("actual")))

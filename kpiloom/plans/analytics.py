@@ -10,7 +10,9 @@ from kpiloom.config import SALES_CHANNELS
 from kpiloom.functions import sql
 from kpiloom.functions.periods import month_end, month_start
 from kpiloom.operators import analytics, approx, trends
-from kpiloom.sources.schemas import TEAM_KEY
+from kpiloom.session import new_work_dir
+from kpiloom.sources.schemas import AGENT_MONTH_PANEL, TEAM_KEY
+from kpiloom.sources.store import CommittedTable
 from kpiloom.sources.tables import Inputs
 
 
@@ -24,6 +26,11 @@ def band_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     return analytics.band_distribution(Inputs(spark, base_dir).premium_bookings)
 
 
+def band_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Agents by the production bands they were in last month and are in now."""
+    return analytics.band_transitions(Inputs(spark, base_dir).premium_bookings)
+
+
 def ytd_premium_by_team(spark: SparkSession, base_dir: str, as_of: date = date(2025, 6, 15)) -> DataFrame:
     """Year-to-date premium per team beside the same span a year earlier."""
     return analytics.ytd_premium_by_team(Inputs(spark, base_dir).premium_bookings, as_of)
@@ -81,6 +88,19 @@ def agent_retention(spark: SparkSession, base_dir: str, as_of: date = date(2025,
     return trends.agent_retention(Inputs(spark, base_dir).agent_roster, as_of)
 
 
+def agent_month_panel(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Grade, tenure, production and idle time of every employed agent and month, stored by month."""
+    t = Inputs(spark, base_dir)
+    table = CommittedTable(spark, out_dir or new_work_dir(spark, "agent_month_panel"), AGENT_MONTH_PANEL, partition_by=("month_key",))
+    table.write(trends.agent_month_panel(t.agent_history, t.agent_roster, t.premium_bookings))
+    return table.read()
+
+
+def month_end_forecast(spark: SparkSession, base_dir: str, as_of: date = date(2025, 6, 15)) -> DataFrame:
+    """Each branch's premium of the running month, forecast from what is recorded so far."""
+    return trends.month_end_forecast(Inputs(spark, base_dir).premium_bookings, as_of)
+
+
 CHANNEL_MEASURES = """
     SELECT *, 0 AS active_agents, 0 AS headcount
     FROM (SELECT {team}, gross_premium FROM team_performance(:first, :last, '{channel}'))

@@ -109,3 +109,11 @@ TABLES = {
     "visit_log": VISIT_LOG,
     "kpi_store": KPI_STORE,
 }
+
+AGENT_MONTH_PANEL = T.StructType(AGENT_HISTORY.fields[:5] + [
+    T.StructField("tenure_months", T.IntegerType()),
+    T.StructField("gross_premium", MEASURE),
+    T.StructField("bookings", T.LongType()),
+    T.StructField("gross_12m", MEASURE),
+    T.StructField("months_idle", T.IntegerType()),
+])
