@@ -131,6 +131,22 @@ def uncategorised_reports(usage: DataFrame, rules: DataFrame) -> DataFrame:
     return _keyword_matches(usage, line, rules, "left_anti").select("catalog_pos", "report_id", "title", "visits")
 
 
+def category_keyword_candidates(usage: DataFrame, rules: DataFrame) -> DataFrame:
+    """Words of the ids of unlisted reports, with the usage rows each would list if it were a keyword.
+
+    Usage has one row per listed report, so words and reports are as few as the catalog's.
+    """
+    line = usage_line(F.col("report_id"), F.col("title"), F.col("visits"))
+    lines = usage.select("report_id", "visits", line.alias("line"))
+    unlisted = _keyword_matches(lines, F.col("line"), rules, "left_anti")
+    listed = _keyword_matches(lines, F.col("line"), rules, "left_semi")
+    words = (unlisted.select(F.explode(F.split("report_id", "_")).alias("keyword")).where("keyword != ''").distinct())
+    both = unlisted.withColumn("new", F.lit(True)).unionByName(listed.withColumn("new", F.lit(False)))
+    return (_keyword_matches(both, F.col("line"), words).groupBy(F.col("keyword").alias("word"))
+            .agg(F.count_if("new").alias("gained"), F.sum(F.when(F.col("new"), F.col("visits"))).alias("gained_visits"),
+                 F.count_if(~F.col("new")).alias("also_listed")))
+
+
 def multi_category_reports(catalog: DataFrame, rules: DataFrame) -> DataFrame:
     """Catalogued reports whose id or title holds keywords of two or more categories."""
     text = F.concat(F.col("report_id"), F.lit(FIELD_SEP), F.coalesce(F.col("title"), F.lit("")))

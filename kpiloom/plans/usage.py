@@ -116,6 +116,12 @@ def uncategorised_reports(spark: SparkSession, base_dir: str, pattern: str = DEF
                                        t.category_rules)
 
 
+def category_keyword_candidates(spark: SparkSession, base_dir: str, pattern: str = DEFAULT_PATTERN) -> DataFrame:
+    """Words that could become keywords, with the reports each would bring into the directory."""
+    t = Inputs(spark, base_dir)
+    return usage.category_keyword_candidates(usage.report_usage(t.visit_log, t.report_catalog, pattern), t.category_rules)
+
+
 def multi_category_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     """Catalogued reports listed under two or more categories."""
     t = Inputs(spark, base_dir)

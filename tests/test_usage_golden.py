@@ -49,6 +49,12 @@ def test_directory_fans_out_and_keeps_empty_categories(spark, folder, scratch):
     assert "Daily" in rows[0].label and "5" in rows[0].label
 
 
+def test_keyword_candidates(spark, folder):
+    # Of the reports used in 2015 only "misc" has no keyword; all of those used in 2014 have one.
+    assert [tuple(r) for r in usage.category_keyword_candidates(spark, folder, pattern="2015").collect()] == [("misc", 1, 1, 0)]
+    assert usage.category_keyword_candidates(spark, folder, pattern="2014").count() == 0
+
+
 def test_malformed_lines_are_quarantined(spark, folder, scratch):
     visits = usage.visit_log_parse(spark, folder, out_dir=scratch)
     assert visits.count() == 7
