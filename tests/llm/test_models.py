@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -72,6 +73,48 @@ def test_disguised_endings_and_accented_letters(spark):
     assert len(set(model.evidence(pa.array(["you idiot", "you idiot!"])))) == 1
 
 
+def test_toxicity_learns_from_every_labelled_document(spark):
+    # Made-up insults, each in three of 9,000 made-up documents, and made-up words in three unlabelled ones.
+    insults = ["wretchling", "scumbag", "nitwit", "dimbulb", "clodpate", "lackwit", "muttonhead", "numpty", "pillock", "blockhead"]
+    texts = [f"you {insults[i // 3]} there" if i < 30 else "nothing to see there" for i in range(9000)] + ["quillfeather"] * 3
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = toxicity.train(docs, docs.where("doc_id < 9000").selectExpr("doc_id", "int(doc_id < 30) AS bad"), "bad")
+    counts = Counter(w for t in texts for w in t.split())
+    assert model.known == {w: float(np.log(n / counts.total())) for w, n in counts.items()}
+    assert min(model.evidence(pa.array(insults))) > 0
+    assert min(model.scores(pa.array(insults))) > 0.9 and max(model.scores(pa.array(["nothing to see there", None]))) < 0.1
+    assert toxicity.known_words(docs, 2).keys() == {"there", "nothing"}
+
+
+def test_beginnings_are_counted_once_a_document(spark):
+    texts = ["Idiots idiot idiotic", "an idiom, 1d10t and imbécile imbéciles", None, "", "idio idiots"]  # made up for the test
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    letters = toxicity.letter_model(docs)
+    listed = list(toxicity._different_words(letters, {})(iter([pa.RecordBatch.from_pylist(
+        [{"doc_id": i, "text": t} for i, t in enumerate(texts)])])))
+    batch = pa.RecordBatch.from_arrays([listed[0].column("words"), pa.array([1, 0, 1, 0, 0])], ["words", "label"])
+    got = {k: (n, t) for b in toxicity._counted_beginnings(iter([batch])) for k, n, t in zip(*(c.to_pylist() for c in b.columns))}
+    expected = Counter(), Counter()
+    for i, text in enumerate(texts):
+        data = np.frombuffer((text or "").lower().encode(), np.uint8)
+        offsets = np.array([0, len(data)])
+        parts = [(data, offsets), toxicity.restored(data, offsets, letters, {})]
+        own = {int(k) for part in parts for keys in toxicity.beginnings(*part)[0] for k in keys.view(np.int64) if k}
+        expected[0].update(own)
+        expected[1].update(own if i == 0 else ())
+    assert got == {k: (n, expected[1][k]) for k, n in expected[0].items()}
+
+
+def test_logistic_curve_is_the_likeliest(spark):
+    r = np.random.default_rng(1)
+    x = np.where(r.random(400) < 0.7, 0, r.random(400) * 5)
+    for y in (x > 2, (x > 2) ^ (r.random(400) < 0.1), x > 9):  # parted, noisy, one label only
+        slope, bias = toxicity.logistic_curve(spark.createDataFrame(
+            [(float(a), int(b)) for a, b in zip(x, y)], "x double, label int"))
+        rest = 1 / (1 + np.exp(-slope * x - bias)) - y
+        assert abs(rest @ x + 0.1 * slope) < 1e-6 and abs(rest.sum() + 0.1 * bias) < 1e-6
+
+
 PATTERNS = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
             "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
 
